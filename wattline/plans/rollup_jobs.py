@@ -99,6 +99,11 @@ SELECT d AS reading_date, CAST(arg_max(h, s * 100 - h) AS INTEGER) AS peak_hour
 FROM t GROUP BY d
 """
 
+def readings_from(sql: str, source: str) -> str:
+    """The same SQL over another readings relation (a table or subquery)."""
+    return sql.replace("FROM meter_readings", f"FROM {source}", 1)
+
+
 DAILY_ROLLUP_SQL = _READINGS_CTE + """,
 t AS (SELECT d, h, sum(u) AS s FROM r GROUP BY d, h),
 p AS (SELECT d, arg_max(h, s * 100 - h) AS peak_hour FROM t GROUP BY d)
