@@ -1,5 +1,6 @@
 """Order-insensitive comparison of a Spark result with a DuckDB query."""
 
+import datetime
 import math
 import os
 
@@ -20,6 +21,8 @@ def duck(tables_dir):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)

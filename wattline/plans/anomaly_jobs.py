@@ -31,7 +31,8 @@ def energy_anomalies(spark: SparkSession, tables_dir: str, warehouse: str | None
     result = _anomalies(spark, tables_dir)
     if not write:
         return result
-    stored = store(spark, "energy_anomalies", result, warehouse, mode="replace")
+    stored = store(spark, "energy_anomalies", result,
+                   warehouse, mode="replace", tables_dir=tables_dir)
     counts = an.anomaly_counts(stored).first()
     print(f"anomalies: {counts['total_anomalies']} total, {counts['critical_count']} critical, "
           f"{counts['high_count']} high")

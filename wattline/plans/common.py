@@ -3,6 +3,9 @@ written."""
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,20 +33,37 @@ TABLE_LAYOUT = {
 }
 
 
-def analytics_root(spark: SparkSession, warehouse: str | None = None) -> str:
-    return (warehouse or f"{warehouse_dir(spark)}/wattline").rstrip("/")
+def analytics_root(spark: SparkSession, warehouse: str | None = None,
+                   tables_dir: str | None = None) -> str:
+    """Folder of the analytics tables built from one source folder.
+
+    Given ``warehouse`` it is used as is; otherwise each source folder gets
+    its own namespace under the session warehouse, so tables built from
+    different sources never mix.
+    """
+    if warehouse:
+        return warehouse.rstrip("/")
+    root = f"{warehouse_dir(spark)}/wattline"
+    if tables_dir:
+        base = re.sub(r"[^A-Za-z0-9_.-]", "_", tables_dir.rstrip("/").rsplit("/", 1)[-1])
+        digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:8]
+        root = f"{root}/{base}-{digest}"
+    return root
 
 
-def table_dir(spark: SparkSession, name: str, warehouse: str | None = None) -> str:
-    return f"{analytics_root(spark, warehouse)}/{name}"
+def table_dir(spark: SparkSession, name: str, warehouse: str | None = None,
+              tables_dir: str | None = None) -> str:
+    return f"{analytics_root(spark, warehouse, tables_dir)}/{name}"
 
 
-def read_analytics(spark: SparkSession, name: str, warehouse: str | None = None) -> DataFrame:
-    return read_table(spark, table_dir(spark, name, warehouse), schemas.ANALYTICS_TABLES[name])
+def read_analytics(spark: SparkSession, name: str, warehouse: str | None = None,
+                   tables_dir: str | None = None) -> DataFrame:
+    return read_table(spark, table_dir(spark, name, warehouse, tables_dir),
+                      schemas.ANALYTICS_TABLES[name])
 
 
 def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None = None,
-          mode: str = "upsert") -> DataFrame:
+          mode: str = "upsert", tables_dir: str | None = None) -> DataFrame:
     """Store ``df`` as the new version of an analytics table; return it read back.
 
     ``mode="upsert"`` keeps stored rows whose key the new rows lack;
@@ -52,7 +72,7 @@ def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None =
     """
     layout = TABLE_LAYOUT[name]
     schema = schemas.ANALYTICS_TABLES[name]
-    path = table_dir(spark, name, warehouse)
+    path = table_dir(spark, name, warehouse, tables_dir)
     df = schemas.conform(df, schema)
     if mode == "upsert" and layout["keys"]:
         df = merge_replacing(read_table(spark, path, schema), df, layout["keys"])

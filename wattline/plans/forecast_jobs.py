@@ -54,7 +54,8 @@ def demand_forecast(spark: SparkSession, tables_dir: str, warehouse: str | None
     result = fc.demand_forecast(series)
     if not write or result.isEmpty():
         return result
-    stored = store(spark, "energy_forecast", result, warehouse, mode="replace")
+    stored = store(spark, "energy_forecast", result,
+                   warehouse, mode="replace", tables_dir=tables_dir)
     counts = fc.forecast_counts(stored).first()
     print(f"forecast: {counts['total_rows']} rows, {counts['future_rows']} future")
     return stored

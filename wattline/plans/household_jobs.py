@@ -18,7 +18,7 @@ def household_summary(spark: SparkSession, tables_dir: str, warehouse: str | Non
     replacing rows of the same household."""
     result = hh.household_summary(read_readings(spark, tables_dir))
     if write and not result.isEmpty():
-        return store(spark, "household_energy_summary", result, warehouse)
+        return store(spark, "household_energy_summary", result, warehouse, tables_dir=tables_dir)
     return result
 
 

@@ -15,7 +15,7 @@ def hourly_rollup(spark: SparkSession, tables_dir: str, warehouse: str | None =
     replacing rows of the same hour.  Nothing is written without readings."""
     result = rollups.hourly_rollup(read_readings(spark, tables_dir))
     if write and not result.isEmpty():
-        return store(spark, "hourly_energy_consumption", result, warehouse)
+        return store(spark, "hourly_energy_consumption", result, warehouse, tables_dir=tables_dir)
     return result
 
 
@@ -33,7 +33,7 @@ def daily_rollup(spark: SparkSession, tables_dir: str, warehouse: str | None = N
     replacing rows of the same date."""
     result = rollups.daily_rollup(read_readings(spark, tables_dir))
     if write and not result.isEmpty():
-        return store(spark, "daily_energy_consumption", result, warehouse)
+        return store(spark, "daily_energy_consumption", result, warehouse, tables_dir=tables_dir)
     return result
 
 
@@ -46,7 +46,7 @@ def monthly_rollup(spark: SparkSession, tables_dir: str, warehouse: str | None =
     """Monthly statistics; stored replacing rows of the same (year, month)."""
     result = rollups.monthly_rollup(read_readings(spark, tables_dir))
     if write and not result.isEmpty():
-        return store(spark, "monthly_energy_consumption", result, warehouse)
+        return store(spark, "monthly_energy_consumption", result, warehouse, tables_dir=tables_dir)
     return result
 
 
