@@ -6,12 +6,14 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline import schemas
 from wattline.functions.calendar import month_key
 from wattline.operators.upsert import merge_replacing
+from wattline.operators.usage import usable_readings
 from wattline.session import warehouse_dir
 from wattline.sources.tables import read_table, write_table
 
@@ -80,5 +82,16 @@ def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None =
     if layout["month_of"]:
         df = df.withColumn("month_key", month_key(F.col(layout["month_of"])))
         partition_by = ["month_key"]
-    written = write_table(df, path, partition_by=partition_by, sort_by=layout["sort_by"])
+    # Range partitioning samples its input before the write; keeping the
+    # rows means the plan above runs once, not twice.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written = write_table(df, path, partition_by=partition_by, sort_by=layout["sort_by"])
+    finally:
+        df.unpersist()
     return schemas.conform(spark.read.parquet(written), schema)
+
+
+def has_readings(r: DataFrame) -> bool:
+    """True when at least one reading has a kWh value (a one-row probe)."""
+    return not usable_readings(r).isEmpty()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import forecast as fc
@@ -51,11 +52,18 @@ def demand_forecast(spark: SparkSession, tables_dir: str, warehouse: str | None
     is left as it was; the result is then empty.
     """
     series = _series(spark, tables_dir)
-    result = fc.demand_forecast(series)
-    if not write or result.isEmpty():
-        return result
-    stored = store(spark, "energy_forecast", result,
-                   warehouse, mode="replace", tables_dir=tables_dir)
+    if not write:
+        return fc.demand_forecast(series)
+    # The series has one row per date; kept, it serves the length check and
+    # the fit without aggregating the readings twice.
+    series = series.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if series.count() < fc.MIN_HISTORY_DAYS:
+            return fc.demand_forecast(series)
+        stored = store(spark, "energy_forecast", fc.demand_forecast(series),
+                       warehouse, mode="replace", tables_dir=tables_dir)
+    finally:
+        series.unpersist()
     counts = fc.forecast_counts(stored).first()
     print(f"forecast: {counts['total_rows']} rows, {counts['future_rows']} future")
     return stored

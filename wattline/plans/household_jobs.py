@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.operators import households as hh
 from wattline.operators import reports
 from wattline.operators.usage import household_day
-from wattline.plans.common import store
+from wattline.plans.common import has_readings, store
 from wattline.plans.rollup_jobs import _READINGS_CTE
 from wattline.sources.tables import read_readings
 
@@ -16,8 +16,9 @@ def household_summary(spark: SparkSession, tables_dir: str, warehouse: str | Non
                       write: bool = True) -> DataFrame:
     """The scheduled household profile with fixed-threshold tiers; stored
     replacing rows of the same household."""
-    result = hh.household_summary(read_readings(spark, tables_dir))
-    if write and not result.isEmpty():
+    r = read_readings(spark, tables_dir)
+    result = hh.household_summary(r)
+    if write and has_readings(r):
         return store(spark, "household_energy_summary", result, warehouse, tables_dir=tables_dir)
     return result
 

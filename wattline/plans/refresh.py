@@ -96,9 +96,9 @@ def refresh_analytics(spark: SparkSession, tables_dir: str,
         put("monthly_energy_consumption", rollups.monthly_rollup(r, hd=hd))
         put("household_energy_summary", hh.household_summary(r, hd=hd))
         put("energy_anomalies", an.detect_anomalies(r), mode="replace")
-        forecast = fc.demand_forecast(fc.daily_series(r, hd=hd))
-        if not forecast.isEmpty():
-            put("energy_forecast", forecast, mode="replace")
+        series = fc.daily_series(r, hd=hd)
+        if series.count() >= fc.MIN_HISTORY_DAYS:
+            put("energy_forecast", fc.demand_forecast(series), mode="replace")
     finally:
         for df in (hd, hhr, totals):
             df.unpersist()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import rollups, usage
-from wattline.plans.common import store
+from wattline.plans.common import has_readings, store
 from wattline.sources.tables import read_readings
 
 
@@ -13,8 +13,9 @@ def hourly_rollup(spark: SparkSession, tables_dir: str, warehouse: str | None =
                   write: bool = True) -> DataFrame:
     """Hourly statistics of all households; stored partitioned by month,
     replacing rows of the same hour.  Nothing is written without readings."""
-    result = rollups.hourly_rollup(read_readings(spark, tables_dir))
-    if write and not result.isEmpty():
+    r = read_readings(spark, tables_dir)
+    result = rollups.hourly_rollup(r)
+    if write and has_readings(r):
         return store(spark, "hourly_energy_consumption", result, warehouse, tables_dir=tables_dir)
     return result
 
@@ -31,8 +32,9 @@ def daily_rollup(spark: SparkSession, tables_dir: str, warehouse: str | None = N
                  write: bool = True) -> DataFrame:
     """Daily statistics with peak hour; stored partitioned by month,
     replacing rows of the same date."""
-    result = rollups.daily_rollup(read_readings(spark, tables_dir))
-    if write and not result.isEmpty():
+    r = read_readings(spark, tables_dir)
+    result = rollups.daily_rollup(r)
+    if write and has_readings(r):
         return store(spark, "daily_energy_consumption", result, warehouse, tables_dir=tables_dir)
     return result
 
@@ -44,8 +46,9 @@ def daily_rollup_unrounded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_rollup(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                    write: bool = True) -> DataFrame:
     """Monthly statistics; stored replacing rows of the same (year, month)."""
-    result = rollups.monthly_rollup(read_readings(spark, tables_dir))
-    if write and not result.isEmpty():
+    r = read_readings(spark, tables_dir)
+    result = rollups.monthly_rollup(r)
+    if write and has_readings(r):
         return store(spark, "monthly_energy_consumption", result, warehouse, tables_dir=tables_dir)
     return result
 
