@@ -15,7 +15,7 @@ from wattline.functions.calendar import month_key
 from wattline.operators.upsert import merge_replacing
 from wattline.operators.usage import usable_readings
 from wattline.session import warehouse_dir
-from wattline.sources.tables import read_table, write_table
+from wattline.sources.tables import current_version_path, read_table, write_table
 
 # How each analytics table is keyed, partitioned and sorted when stored.
 TABLE_LAYOUT = {
@@ -76,7 +76,7 @@ def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None =
     schema = schemas.ANALYTICS_TABLES[name]
     path = table_dir(spark, name, warehouse, tables_dir)
     df = schemas.conform(df, schema)
-    if mode == "upsert" and layout["keys"]:
+    if mode == "upsert" and layout["keys"] and current_version_path(spark, path):
         df = merge_replacing(read_table(spark, path, schema), df, layout["keys"])
     partition_by = None
     if layout["month_of"]:

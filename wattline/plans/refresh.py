@@ -88,17 +88,19 @@ def refresh_analytics(spark: SparkSession, tables_dir: str,
     hhr = household_hour(r).persist(level)
     totals = date_hour_totals(r).persist(level)
     try:
-        def put(name, df, mode="upsert"):
+        # The run recomputes the whole history, so each table is replaced as
+        # a whole: no key appears twice and no stale key survives.
+        def put(name, df, mode="replace"):
             store(spark, name, df, warehouse, mode=mode, tables_dir=tables_dir)
 
         put("hourly_energy_consumption", rollups.hourly_rollup(r, hh=hhr))
         put("daily_energy_consumption", rollups.daily_rollup(r, hd=hd, totals=totals))
         put("monthly_energy_consumption", rollups.monthly_rollup(r, hd=hd))
         put("household_energy_summary", hh.household_summary(r, hd=hd))
-        put("energy_anomalies", an.detect_anomalies(r), mode="replace")
+        put("energy_anomalies", an.detect_anomalies(r))
         series = fc.daily_series(r, hd=hd)
         if series.count() >= fc.MIN_HISTORY_DAYS:
-            put("energy_forecast", fc.demand_forecast(series), mode="replace")
+            put("energy_forecast", fc.demand_forecast(series))
     finally:
         for df in (hd, hhr, totals):
             df.unpersist()
