@@ -30,13 +30,27 @@ def hourly_baseline(r: DataFrame, min_std: float = 0.01) -> DataFrame:
 
 
 def _scored(r: DataFrame, baseline: DataFrame) -> DataFrame:
-    u = usable_readings(r).select("lcl_id", "reading_datetime", "kwh", "hour")
+    u = (r if "hour" in r.columns else usable_readings(r)) \
+        .select("lcl_id", "reading_datetime", "kwh", "hour")
     b = baseline.select("lcl_id", "hour", "baseline_mean", "baseline_std")
     joined = u.join(b, ["lcl_id", "hour"])
     return joined.withColumn(
         "z", (F.col("kwh") - F.col("baseline_mean")) / F.col("baseline_std"))
 
 
+def spike_candidates(r: DataFrame, margin: float = 0.5) -> DataFrame:
+    """The readings that can be spikes: a spike exceeds its group mean by
+    more than ``margin``, and no mean is below the smallest reading, so only
+    readings above (smallest reading + margin) can qualify.  Filtering them
+    before the baseline join keeps the other readings out of its shuffle."""
+    u = usable_readings(r)
+    floor = u.agg(F.min("kwh").alias("_floor"))
+    # A global aggregate: exactly one row.
+    return (u.crossJoin(F.broadcast(floor))
+             .filter(F.col("kwh") > F.col("_floor") + F.lit(margin))
+             .drop("_floor"))
+
+
 def score_readings(r: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
     """Every reading with a baseline, with expected kWh and std (4 places)
     and its z-score (2 places)."""
@@ -65,7 +79,7 @@ def detect_anomalies(r: DataFrame, baseline: DataFrame | None = None, z: float =
     """Flagged spikes in the anomalies table layout; ``detected_at`` is the
     run time (``run_ts`` or the query's local time)."""
     baseline = hourly_baseline(r) if baseline is None else baseline
-    spikes = flag_spikes(_scored(r, baseline), z, margin)
+    spikes = flag_spikes(_scored(spike_candidates(r, margin), baseline), z, margin)
     detected = F.localtimestamp() if run_ts is None else F.lit(run_ts).cast("timestamp_ntz")
     return spikes.select("lcl_id", "reading_datetime", "kwh",
                          F.bround("baseline_mean", 4).alias("expected_kwh"),

@@ -3,8 +3,9 @@
 Each rollup exists in a scheduled form (means rounded half to even to 4
 places) and a standalone form (``scale=None``, unrounded).  Totals are exact
 sums of 0.0001 kWh units.  Distinct household counts are exact: they come
-from a household-level aggregate, so a hot id never lands in one task with
-its raw readings.
+from the household-day aggregate (one row per household and date, about a
+48th of the readings), so a hot id never lands in one task with its raw
+readings and no grain needs an (hour, household) shuffle.
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ from pyspark.sql import functions as F
 
 from wattline.functions import calendar as cal
 from wattline.functions.numeric import mean_units, units_to_kwh
-from wattline.operators.usage import date_hour_totals, household_day, household_hour
+from wattline.operators.usage import (date_hour_totals, hour_stats, household_day,
+                                      households_per_hour)
 
 
 def hourly_rollup(r: DataFrame, scale: int | None = 4,
-                  hh: DataFrame | None = None) -> DataFrame:
-    """Statistics per clock hour with calendar parts."""
-    hh = household_hour(r) if hh is None else hh
-    agg = (hh.groupBy("reading_hour")
-             .agg(F.sum("units").alias("units"),
-                  F.sum("reading_count").alias("reading_count"),
-                  F.min("min_kwh").alias("min_kwh"),
-                  F.max("max_kwh").alias("max_kwh"),
-                  F.count(F.lit(1)).alias("household_count")))
+                  hd: DataFrame | None = None) -> DataFrame:
+    """Statistics per clock hour with calendar parts.
+
+    Totals and extremes are combined map-side by hour; distinct households
+    come from the household-day aggregate's hour sets.  Both sides have one
+    row per hour when they meet.
+    """
+    hd = household_day(r) if hd is None else hd
+    agg = hour_stats(r).join(households_per_hour(hd), "reading_hour")
     h = F.col("reading_hour")
     return agg.select(
         "reading_hour",

@@ -28,8 +28,9 @@ def usable_readings(r: DataFrame) -> DataFrame:
 
 
 def household_day(r: DataFrame) -> DataFrame:
-    """Per (lcl_id, reading_date): unit total, reading count, extremes and
-    the first and last reading time of the day."""
+    """Per (lcl_id, reading_date): unit total, reading count, extremes, the
+    first and last reading time of the day, and ``hours_mask``, a 24-bit set
+    of the hours of day with a reading (bit h for hour h)."""
     return (usable_readings(r)
             .groupBy("lcl_id", "reading_date")
             .agg(F.sum("units").alias("units"),
@@ -37,23 +38,37 @@ def household_day(r: DataFrame) -> DataFrame:
                  F.min("kwh").alias("min_kwh"),
                  F.max("kwh").alias("max_kwh"),
                  F.min("reading_datetime").alias("first_reading"),
-                 F.max("reading_datetime").alias("last_reading")))
+                 F.max("reading_datetime").alias("last_reading"),
+                 F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours_mask")))
 
 
-def household_hour(r: DataFrame) -> DataFrame:
-    """Per (reading_hour, lcl_id): unit total, reading count and extremes.
-
-    This is the grain at which distinct households per hour are counted
-    exactly; the shuffle carries partial aggregates, not readings.
-    """
+def hour_stats(r: DataFrame) -> DataFrame:
+    """Per clock hour: unit total, reading count and extremes of all
+    households.  Combined map-side, so the shuffle carries one row per hour
+    per task."""
     return (usable_readings(r)
-            .groupBy(hour_start("reading_datetime").alias("reading_hour"), "lcl_id")
+            .groupBy(hour_start("reading_datetime").alias("reading_hour"))
             .agg(F.sum("units").alias("units"),
                  F.count(F.lit(1)).alias("reading_count"),
                  F.min("kwh").alias("min_kwh"),
                  F.max("kwh").alias("max_kwh")))
 
 
+def households_per_hour(hd: DataFrame) -> DataFrame:
+    """Exact distinct households per clock hour, from the household-day
+    hour sets: each household-day row names the hours it has, so the count
+    needs no (hour, household) shuffle, only the household-day one."""
+    hours = F.expr("filter(sequence(0, 23), h -> (hours_mask & shiftleft(1, h)) != 0)")
+    present = hd.select("reading_date", F.explode(hours).alias("hour"))
+    counted = present.groupBy("reading_date", "hour").agg(
+        F.count(F.lit(1)).alias("household_count"))
+    d = F.col("reading_date")
+    return counted.select(
+        F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.col("hour"),
+                             F.lit(0), F.lit(0)).alias("reading_hour"),
+        "household_count")
+
+
 def date_hour_totals(r: DataFrame) -> DataFrame:
     """Per (reading_date, hour of day): the unit total of all households."""
     return (usable_readings(r)
