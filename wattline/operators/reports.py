@@ -114,6 +114,10 @@ def apply_slicers(r: DataFrame, households: DataFrame | None = None, years=None,
     """
     ts = F.col("reading_datetime")
     if years:
+        # Time ranges reach the Parquet scan (row-group skipping); the exact
+        # year and month tests below keep the meaning.
+        months_of = sorted(months) if months else [None]
+        r = r.filter(_period_ranges(ts, sorted(years), months_of))
         r = r.filter(F.year(ts).isin(list(years)))
     if months:
         r = r.filter(F.month(ts).isin(list(months)))
@@ -128,6 +132,22 @@ def apply_slicers(r: DataFrame, households: DataFrame | None = None, years=None,
     return r
 
 
+def _ntz(y: int, m: int):
+    return F.lit(f"{y:04d}-{m:02d}-01 00:00:00").cast("timestamp_ntz")
+
+
+def _period_ranges(ts, years, months):
+    """OR of [start, end) time ranges for each chosen year (and month)."""
+    cond = None
+    for y in years:
+        for m in months:
+            lo, hi = (_ntz(y, 1), _ntz(y + 1, 1)) if m is None else \
+                (_ntz(y, m), _ntz(y + (m == 12), 1 if m == 12 else m + 1))
+            part = (ts >= lo) & (ts < hi)
+            cond = part if cond is None else (cond | part)
+    return cond
+
+
 def sliced_daily_rollup(r: DataFrame, households: DataFrame, years=None, months=None,
                         dates=None, tiers=None, ids=None) -> DataFrame:
     """The daily rollup over the readings that pass the slicers."""
