@@ -20,18 +20,19 @@ from wattline.sources.tables import current_version_path, read_table, write_tabl
 # How each analytics table is keyed, partitioned and sorted when stored.
 TABLE_LAYOUT = {
     "raw_smart_meter_events": dict(keys=None, month_of="reading_datetime",
-                                   sort_by=["lcl_id", "reading_datetime"]),
+                                   sort_by=["lcl_id", "reading_datetime"], layout="range"),
     "hourly_energy_consumption": dict(keys=["reading_hour"], month_of="reading_hour",
-                                      sort_by=["reading_hour"]),
+                                      sort_by=["reading_hour"], layout="small"),
     "daily_energy_consumption": dict(keys=["reading_date"], month_of="reading_date",
-                                     sort_by=["reading_date"]),
+                                     sort_by=["reading_date"], layout="small"),
     "monthly_energy_consumption": dict(keys=["year", "month"], month_of=None,
-                                       sort_by=["year", "month"]),
-    "household_energy_summary": dict(keys=["lcl_id"], month_of=None, sort_by=["lcl_id"]),
+                                       sort_by=["year", "month"], layout="small"),
+    "household_energy_summary": dict(keys=["lcl_id"], month_of=None, sort_by=["lcl_id"],
+                                     layout="local"),
     "energy_anomalies": dict(keys=None, month_of="reading_datetime",
-                             sort_by=["lcl_id", "reading_datetime"]),
+                             sort_by=["lcl_id", "reading_datetime"], layout="range"),
     "energy_forecast": dict(keys=["forecast_date", "model_name"], month_of=None,
-                            sort_by=["forecast_date"]),
+                            sort_by=["forecast_date"], layout="small"),
 }
 
 
@@ -82,11 +83,13 @@ def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None =
     if layout["month_of"]:
         df = df.withColumn("month_key", month_key(F.col(layout["month_of"])))
         partition_by = ["month_key"]
-    # Range partitioning samples its input before the write; keeping the
-    # rows means the plan above runs once, not twice.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if layout["layout"] == "range":
+        # Range partitioning samples its input before the write; keeping
+        # the rows means the plan above runs once, not twice.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = write_table(df, path, partition_by=partition_by, sort_by=layout["sort_by"])
+        written = write_table(df, path, partition_by=partition_by, sort_by=layout["sort_by"],
+                              layout=layout["layout"])
     finally:
         df.unpersist()
     return schemas.conform(spark.read.parquet(written), schema)

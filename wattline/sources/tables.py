@@ -73,22 +73,32 @@ def read_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> Dat
 
 def write_table(df: DataFrame, table_dir: str, schema: T.StructType | None = None,
                 partition_by: list[str] | None = None,
-                sort_by: list[str] | None = None) -> str:
+                sort_by: list[str] | None = None, layout: str = "range") -> str:
     """Write ``df`` as a new version of the table and return its folder.
 
     With ``partition_by`` the table is split into folders by those columns
     (so readers prune them); ``sort_by`` orders rows within each file, which
-    keeps Parquet min/max statistics tight for data skipping.
+    keeps Parquet min/max statistics tight for data skipping.  ``layout``:
+
+    * ``"range"`` (large tables): range-partition by the partition and sort
+      columns, so even one large month spreads over many tasks, each writing
+      a sorted run;
+    * ``"small"`` (tables with one row per hour, day, month or forecast
+      date, whose size does not grow with the readings): one task per
+      partition folder, or a single file;
+    * ``"local"``: sort each task's rows, no shuffle.
     """
     if schema is not None:
         df = conform(df, schema)
     version = f"version={int(time.time() * 1000):015d}"
     path = f"{table_dir.rstrip('/')}/{version}"
     order = (partition_by or []) + (sort_by or [])
+    if layout == "range" and order:
+        df = df.repartitionByRange(*order)
+    elif layout == "small":
+        df = df.repartition(*partition_by) if partition_by else df.coalesce(1)
     if order:
-        # Range partitioning spreads even one large month over many tasks,
-        # each writing a sorted run of households and times.
-        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        df = df.sortWithinPartitions(*order)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
