@@ -45,3 +45,27 @@ def test_sorted_reports_keep_their_order(spark, sf001):
     tail = [(r.forecast_date, r.model_name) for r in sj.forecast_tail(spark, sf001).collect()]
     assert len(tail) == 15
     assert tail == sorted(tail, key=lambda t: (-t[0].toordinal(), t[1]))
+
+
+def test_measure_columns_under_a_filter(spark, sf001):
+    from pyspark.sql import functions as F
+    from wattline.operators import measures, rollups
+    from wattline.sources.tables import read_readings
+    daily = rollups.daily_rollup(read_readings(spark, sf001))
+    whole = daily.agg(measures.weekend_consumption().alias("we"),
+                      measures.weekday_consumption().alias("wd"),
+                      measures.total_consumption().alias("t")).first()
+    assert abs(whole.we + whole.wd - whole.t) < 1e-6
+    weekend = daily.filter("is_weekend = 1").agg(measures.total_consumption().alias("t")).first()
+    assert abs(weekend.t - whole.we) < 1e-6
+    empty = daily.filter(F.lit(False)).agg(measures.total_readings().alias("n"),
+                                           measures.total_consumption().alias("t")).first()
+    assert (empty.n, empty.t) == (0, None)
+
+
+def test_peak_hour_pivot_counts_every_date(spark, sf001):
+    from wattline.operators import reports, rollups
+    from wattline.sources.tables import read_readings
+    daily = rollups.daily_rollup(read_readings(spark, sf001))
+    grid = reports.peak_hour_pivot(daily).collect()
+    assert sum(sum(r[str(d)] for d in range(1, 8)) for r in grid) == daily.count()

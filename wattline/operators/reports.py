@@ -103,6 +103,17 @@ def peak_hour_matrix(daily: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("day_count")))
 
 
+def peak_hour_pivot(daily: DataFrame) -> DataFrame:
+    """The peak-hour matrix as a heat-map grid: one row per peak hour, one
+    column per day of week (1 Monday ... 7 Sunday), cells counting dates.
+    The pivot values are given, so no extra pass discovers them."""
+    return (daily.groupBy("peak_hour")
+                 .pivot("day_of_week", list(range(1, 8)))
+                 .agg(F.count(F.lit(1)))
+                 .na.fill(0)
+                 .orderBy("peak_hour"))
+
+
 def apply_slicers(r: DataFrame, households: DataFrame | None = None, years=None,
                   months=None, dates=None, tiers=None, ids=None) -> DataFrame:
     """Restrict readings by year, month, date range, household tier and id.
