@@ -160,3 +160,18 @@ def test_forecast_edge_series(spark):
         _daily(spark, [30, 25, 20, 15, 10, 5, 1])))
     fut = falling.filter("actual_kwh IS NULL").collect()
     assert len(fut) == 30 and all(x.forecast_kwh == 0.0 and x.lower_bound == 0.0 for x in fut)
+
+
+def test_forecast_steps_on_no_readings(spark):
+    empty = readings(spark, [("A", "2012-10-01 00:00:00", float("nan"))])
+    series = forecast.daily_series(empty)
+    assert series.count() == 0
+    e = forecast.forecast_eligibility(series).collect()
+    assert len(e) == 1 and e[0].history_days == 0 and e[0].eligible is False
+    assert e[0].first_date is None
+    assert forecast.trend_params(series).count() == 0
+    assert forecast.weekday_factors(series).count() == 0
+    assert forecast.fitted_history(series).count() == 0
+    assert forecast.demand_forecast(series).count() == 0
+    c = forecast.forecast_counts(forecast.demand_forecast(series)).first()
+    assert (c.total_rows, c.future_rows) == (0, 0)

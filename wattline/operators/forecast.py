@@ -81,8 +81,10 @@ def trend_params(series: DataFrame, by=()) -> DataFrame:
         F.avg("total_kwh").alias("overall_mean"))
     trend = ((F.col("last_value") - F.col("level")) /
              F.greatest(F.col("history_days") - 1, F.lit(1)))
-    return agg.select(*by, F.col("history_days").cast("long"), "level",
-                      trend.alias("trend"), "overall_mean")
+    # A global aggregate over no dates still yields a row; a series with no
+    # dates has no parameters.
+    return agg.filter(F.col("history_days") >= 1).select(
+        *by, F.col("history_days").cast("long"), "level", trend.alias("trend"), "overall_mean")
 
 
 def weekday_factors(series: DataFrame, by=(), params: DataFrame | None = None) -> DataFrame:
