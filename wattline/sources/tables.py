@@ -44,6 +44,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file (a metadata file), read on the driver
+    through the cluster's file system, without a Spark job."""
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     fs, hpath = _fs(spark, table_dir)
     if not fs.exists(hpath):
