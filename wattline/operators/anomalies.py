@@ -38,13 +38,17 @@ def _scored(r: DataFrame, baseline: DataFrame) -> DataFrame:
         "z", (F.col("kwh") - F.col("baseline_mean")) / F.col("baseline_std"))
 
 
-def spike_candidates(r: DataFrame, margin: float = 0.5) -> DataFrame:
+def spike_candidates(r: DataFrame, margin: float = 0.5,
+                     hd: DataFrame | None = None) -> DataFrame:
     """The readings that can be spikes: a spike exceeds its group mean by
     more than ``margin``, and no mean is below the smallest reading, so only
     readings above (smallest reading + margin) can qualify.  Filtering them
-    before the baseline join keeps the other readings out of its shuffle."""
+    before the baseline join keeps the other readings out of its shuffle.
+    The smallest reading comes from the household-day aggregate when one is
+    given, saving a scan."""
     u = usable_readings(r)
-    floor = u.agg(F.min("kwh").alias("_floor"))
+    floor = (u.agg(F.min("kwh").alias("_floor")) if hd is None
+             else hd.agg(F.min("min_kwh").alias("_floor")))
     # A global aggregate: exactly one row.
     return (u.crossJoin(F.broadcast(floor))
              .filter(F.col("kwh") > F.col("_floor") + F.lit(margin))
@@ -75,11 +79,11 @@ def flag_spikes(scored: DataFrame, z: float = 3.0, margin: float = 0.5) -> DataF
 
 
 def detect_anomalies(r: DataFrame, baseline: DataFrame | None = None, z: float = 3.0,
-                     margin: float = 0.5, run_ts=None) -> DataFrame:
+                     margin: float = 0.5, run_ts=None, hd: DataFrame | None = None) -> DataFrame:
     """Flagged spikes in the anomalies table layout; ``detected_at`` is the
     run time (``run_ts`` or the query's local time)."""
     baseline = hourly_baseline(r) if baseline is None else baseline
-    spikes = flag_spikes(_scored(spike_candidates(r, margin), baseline), z, margin)
+    spikes = flag_spikes(_scored(spike_candidates(r, margin, hd), baseline), z, margin)
     detected = F.localtimestamp() if run_ts is None else F.lit(run_ts).cast("timestamp_ntz")
     return spikes.select("lcl_id", "reading_datetime", "kwh",
                          F.bround("baseline_mean", 4).alias("expected_kwh"),

@@ -72,7 +72,7 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "daily_energy_consumption": rollups.daily_rollup(r, hd=hd),
         "monthly_energy_consumption": rollups.monthly_rollup(r, hd=hd),
         "household_energy_summary": hh.household_summary(r, hd=hd),
-        "energy_anomalies": an.detect_anomalies(r),
+        "energy_anomalies": an.detect_anomalies(r, hd=hd),
         "energy_forecast": fc.demand_forecast(series),
     })
 
@@ -81,7 +81,7 @@ def refresh_analytics(spark: SparkSession, tables_dir: str,
                       warehouse: str | None = None) -> DataFrame:
     """Rebuild all analytics tables from the raw readings; return their
     counts.  Running it twice on the same input leaves the same tables."""
-    verify_ingestion(spark, tables_dir)
+    checked = verify_ingestion(spark, tables_dir).first()
     r = read_readings(spark, tables_dir)
     level = StorageLevel.MEMORY_AND_DISK
     hd = household_day(r).persist(level)
@@ -96,16 +96,17 @@ def refresh_analytics(spark: SparkSession, tables_dir: str,
         put("daily_energy_consumption", rollups.daily_rollup(r, hd=hd, totals=totals))
         put("monthly_energy_consumption", rollups.monthly_rollup(r, hd=hd))
         put("household_energy_summary", hh.household_summary(r, hd=hd))
-        put("energy_anomalies", an.detect_anomalies(r))
+        put("energy_anomalies", an.detect_anomalies(r, hd=hd))
         series = fc.daily_series(r, hd=hd)
         if series.count() >= fc.MIN_HISTORY_DAYS:
             put("energy_forecast", fc.demand_forecast(series))
     finally:
         for df in (hd, totals):
             df.unpersist()
-    frames = {name: read_analytics(spark, name, warehouse, tables_dir) for name in TABLE_NAMES[1:]}
-    frames["raw_smart_meter_events"] = r
-    return spark.createDataFrame(_counts(frames).collect(), "table_name string, row_count bigint")
+    counts = [("raw_smart_meter_events", int(checked["total_rows"]))]
+    for name in TABLE_NAMES[1:]:
+        counts.append((name, read_analytics(spark, name, warehouse, tables_dir).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 VERIFY_INGESTION_SQL = """
