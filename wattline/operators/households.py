@@ -134,12 +134,21 @@ def _exact_quantiles(values: DataFrame, probs: list[float],
                 below[i] = checks[f"b{i}"]
             else:
                 lo[i], hi[i] = -math.inf, math.inf
+    # One ranking pass per distinct bracket (a single pass when the values
+    # are few enough to rank them all).
+    at_rank: dict = {}
+    brackets: dict = {}
+    for i, (_, k, k1) in enumerate(ranks):
+        brackets.setdefault((lo[i], hi[i], below[i]), set()).update((k, k1))
+    for (low, high, first), targets in brackets.items():
+        in_bracket = values.filter((F.col("v") >= F.lit(low)) & (F.col("v") <= F.lit(high)))
+        counted = in_bracket.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+        found = _interpolate(counted, first, sorted(targets))
+        for t in targets:
+            at_rank[(low, high, t)] = found[t]
     out = []
     for i, (h, k, k1) in enumerate(ranks):
-        in_bracket = values.filter((F.col("v") >= F.lit(lo[i])) & (F.col("v") <= F.lit(hi[i])))
-        counted = in_bracket.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-        vals = _interpolate(counted, below[i], [k, k1])
-        vk, vk1 = vals[k], vals[k1]
+        vk, vk1 = at_rank[(lo[i], hi[i], k)], at_rank[(lo[i], hi[i], k1)]
         out.append(vk + (h - k) * (vk1 - vk) if h != k else vk)
     return out, n
 
