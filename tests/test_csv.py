@@ -105,3 +105,12 @@ def test_read_csv_files_numbers_lines(spark, tmp_path):
     exp = sorted([("a.csv", i, l) for i, l in enumerate(a.split("\n"))] +
                  [("b.csv", 0, "x"), ("b.csv", 1, "y")])
     assert rows == exp
+
+
+def test_read_csv_files_replaces_bad_bytes_and_needs_the_path(spark, tmp_path):
+    # A made-up export with one byte that is not UTF-8.
+    (tmp_path / "bad.csv").write_bytes(b"LCLid,DateTime,KWH/hh (per half hour)\nH\xff1,2012,1\n")
+    lines = csv.read_csv_files(spark, str(tmp_path / "bad.csv")).orderBy("line_no").collect()
+    assert lines[1].line == "H�1,2012,1"
+    with pytest.raises(Exception):
+        csv.read_csv_files(spark, str(tmp_path / "missing")).count()

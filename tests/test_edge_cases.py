@@ -175,3 +175,14 @@ def test_forecast_steps_on_no_readings(spark):
     assert forecast.demand_forecast(series).count() == 0
     c = forecast.forecast_counts(forecast.demand_forecast(series)).first()
     assert (c.total_rows, c.future_rows) == (0, 0)
+
+
+def test_with_calendar_parts(spark):
+    from wattline.functions.calendar import with_calendar
+    r = readings(spark, [("A", "2013-03-31 01:30:00", 1.0), ("A", "2012-12-03 23:00:00", 1.0)])
+    rows = {x.month: x for x in with_calendar(r).collect()}
+    mar, dec = rows[3], rows[12]
+    assert (mar.hour, mar.day_of_week, mar.day_name, mar.is_weekend, mar.season) == \
+        (1, 7, "Sunday", 1, "Spring")
+    assert (dec.month_name, dec.season, dec.day_of_week, dec.is_weekend) == \
+        ("December", "Winter", 1, 0)
