@@ -6,6 +6,9 @@ from wattline.plans import quality_jobs as jobs
 CASES = [
     ("ingest_lag", jobs.ingest_lag, jobs.INGEST_LAG_SQL),
     ("duplicate_readings", jobs.duplicate_readings, jobs.DUPLICATE_READINGS_SQL),
+    ("household_month_ranking", jobs.household_month_ranking, jobs.HOUSEHOLD_MONTH_RANKING_SQL),
+    ("anomaly_rate_by_tier", jobs.anomaly_rate_by_tier, jobs.ANOMALY_RATE_BY_TIER_SQL),
+    ("forecast_backtest", jobs.forecast_backtest, jobs.FORECAST_BACKTEST_SQL),
 ]
 
 

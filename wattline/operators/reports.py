@@ -177,6 +177,32 @@ def top_consumers(households: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", "lcl_id", "total_kwh", "avg_daily_kwh", "consumer_tier")
 
 
+def household_month_ranking(household_months: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` households with the largest total in each (year, month),
+    ties by id; a ranking filter that Spark limits per task before the
+    shuffle, so no month gathers all its households in one task."""
+    w = Window.partitionBy("year", "month").orderBy(F.col("total_kwh").desc(), F.col("lcl_id"))
+    ranked = household_months.withColumn("rank", F.row_number().over(w).cast("int"))
+    return (ranked.filter(F.col("rank") <= F.lit(k))
+                  .select("year", "month", "rank", "lcl_id", "total_kwh", "days_with_data"))
+
+
+def anomaly_rate_by_tier(households: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Per fixed consumer tier: households, readings, anomalies and anomalies
+    per thousand readings."""
+    per_household = anomalies.groupBy("lcl_id").agg(F.count(F.lit(1)).alias("anomalies"))
+    joined = households.select("lcl_id", "consumer_tier", "reading_count").join(
+        per_household, "lcl_id", "left")
+    agg = (joined.groupBy("consumer_tier")
+                 .agg(F.count(F.lit(1)).alias("households"),
+                      F.sum("reading_count").alias("readings"),
+                      F.coalesce(F.sum("anomalies"), F.lit(0)).alias("anomalies")))
+    return agg.select("consumer_tier", F.col("households").cast("long"),
+                      F.col("readings").cast("long"), F.col("anomalies").cast("long"),
+                      (F.col("anomalies") * F.lit(1000.0) / F.col("readings"))
+                      .alias("anomalies_per_1000_readings"))
+
+
 def tier_distribution(households: DataFrame) -> DataFrame:
     return (households.groupBy("consumer_tier")
                       .agg(F.count(F.lit(1)).alias("household_count")))

@@ -1,11 +1,15 @@
-"""Data-quality reports over the raw readings table."""
+"""Data-quality and follow-up reports: late and repeated readings, monthly
+household rankings, anomaly rates by tier and forecast accuracy."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators import quality
-from wattline.sources.tables import read_readings
+from wattline.operators import anomalies, households, measures, quality, reports
+from wattline.operators.usage import household_day, household_monthly_usage
+from wattline.plans.anomaly_jobs import _ANOMALY_CTE
+from wattline.plans.rollup_jobs import HOUSEHOLD_MONTHLY_USAGE_SQL
+from wattline.sources.tables import read_readings, read_source
 
 
 def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,6 +20,50 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_readings(read_readings(spark, tables_dir))
 
 
+def household_month_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten households by consumption in every month."""
+    return reports.household_month_ranking(household_monthly_usage(read_readings(spark, tables_dir)))
+
+
+def anomaly_rate_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether spikes concentrate in heavy users: anomaly rates per tier."""
+    r = read_readings(spark, tables_dir)
+    hd = household_day(r)
+    return reports.anomaly_rate_by_tier(households.household_summary(r, hd=hd),
+                                        anomalies.detect_anomalies(r, hd=hd))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of each stored forecast run against its actual values."""
+    return measures.forecast_backtest(read_source(spark, tables_dir, "forecast_store"))
+
+
+HOUSEHOLD_MONTH_RANKING_SQL = f"""
+SELECT year, month, rank, lcl_id, total_kwh, days_with_data FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY year, month
+                                      ORDER BY total_kwh DESC, lcl_id) AS INTEGER) AS rank
+    FROM ({HOUSEHOLD_MONTHLY_USAGE_SQL}) hm) WHERE rank <= 10
+"""
+
+ANOMALY_RATE_BY_TIER_SQL = _ANOMALY_CTE + """,
+pa AS (SELECT lcl_id, count(*) AS n FROM a GROUP BY lcl_id)
+SELECT consumer_tier, CAST(count(*) AS BIGINT) AS households,
+       CAST(sum(reading_count) AS BIGINT) AS readings,
+       CAST(coalesce(sum(pa.n), 0) AS BIGINT) AS anomalies,
+       coalesce(sum(pa.n), 0) * 1000.0 / sum(reading_count) AS anomalies_per_1000_readings
+FROM hs LEFT JOIN pa ON hs.lcl_id = pa.lcl_id GROUP BY consumer_tier
+"""
+
+FORECAST_BACKTEST_SQL = """
+WITH h AS (SELECT DISTINCT * FROM forecast_store WHERE actual_kwh IS NOT NULL)
+SELECT model_name, generated_at, CAST(count(*) AS BIGINT) AS days,
+       sum(abs(round((forecast_kwh - actual_kwh) * 100))) / count(*) / 100.0 AS mean_abs_error,
+       sum(round((forecast_kwh - actual_kwh) * 100)) / count(*) / 100.0 AS mean_error,
+       count(*) FILTER (WHERE actual_kwh BETWEEN lower_bound AND upper_bound) / count(*)
+           AS band_coverage
+FROM h GROUP BY 1, 2
+"""
+
 INGEST_LAG_SQL = """
 WITH l AS (
     SELECT CAST(reading_datetime AS DATE) AS reading_date,
