@@ -22,7 +22,8 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def household_month_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten households by consumption in every month."""
-    return reports.household_month_ranking(household_monthly_usage(read_readings(spark, tables_dir)))
+    months = household_monthly_usage(read_readings(spark, tables_dir))
+    return reports.household_month_ranking(months)
 
 
 def anomaly_rate_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
