@@ -20,19 +20,38 @@ METHOD = "Z-Score (Household-Hour Baseline)"
 
 def hourly_baseline(r: DataFrame, min_std: float = 0.01) -> DataFrame:
     """Mean and population std of kWh per (lcl_id, hour); groups with a
-    std of at most ``min_std`` have no baseline."""
+    std of at most ``min_std`` have no baseline.  ``mean_units`` is the mean
+    in 0.0001 kWh units (exact sum over count), from which the expected kWh
+    is rounded exactly."""
     u = usable_readings(r)
-    return (u.groupBy("lcl_id", "hour")
-             .agg(F.avg("kwh").alias("baseline_mean"),
-                  F.stddev_pop("kwh").alias("baseline_std"),
-                  F.count(F.lit(1)).alias("reading_count"))
-             .filter(F.col("baseline_std") > F.lit(min_std)))
+    agg = (u.groupBy("lcl_id", "hour")
+            .agg(F.sum("units").alias("_units"),
+                 F.stddev_pop("kwh").alias("baseline_std"),
+                 F.count(F.lit(1)).alias("reading_count"))
+            .filter(F.col("baseline_std") > F.lit(min_std)))
+    mean_units = F.col("_units") / F.col("reading_count")
+    return agg.select("lcl_id", "hour",
+                      (mean_units / F.lit(10000.0)).alias("baseline_mean"),
+                      "baseline_std", "reading_count", mean_units.alias("mean_units"))
+
+
+def _round_to(c, places: int) -> F.Column:
+    """Half-to-even rounding of a computed double, without BigDecimal."""
+    scale = float(10 ** places)
+    return F.rint(F.col(c) * F.lit(scale)) / F.lit(scale)
+
+
+def score_columns():
+    """Expected kWh (exactly rounded from the unit mean), std and z."""
+    return [(F.rint(F.col("mean_units")) / F.lit(10000.0)).alias("expected_kwh"),
+            _round_to("baseline_std", 4).alias("baseline_std"),
+            _round_to("z", 2).alias("z_score")]
 
 
 def _scored(r: DataFrame, baseline: DataFrame) -> DataFrame:
     u = (r if "hour" in r.columns else usable_readings(r)) \
         .select("lcl_id", "reading_datetime", "kwh", "hour")
-    b = baseline.select("lcl_id", "hour", "baseline_mean", "baseline_std")
+    b = baseline.select("lcl_id", "hour", "baseline_mean", "baseline_std", "mean_units")
     joined = u.join(b, ["lcl_id", "hour"])
     return joined.withColumn(
         "z", (F.col("kwh") - F.col("baseline_mean")) / F.col("baseline_std"))
@@ -60,10 +79,7 @@ def score_readings(r: DataFrame, baseline: DataFrame | None = None) -> DataFrame
     and its z-score (2 places)."""
     baseline = hourly_baseline(r) if baseline is None else baseline
     s = _scored(r, baseline)
-    return s.select("lcl_id", "reading_datetime", "kwh",
-                    F.bround("baseline_mean", 4).alias("expected_kwh"),
-                    F.bround("baseline_std", 4).alias("baseline_std"),
-                    F.bround("z", 2).alias("z_score"))
+    return s.select("lcl_id", "reading_datetime", "kwh", *score_columns())
 
 
 def severity(z) -> F.Column:
@@ -85,10 +101,7 @@ def detect_anomalies(r: DataFrame, baseline: DataFrame | None = None, z: float =
     baseline = hourly_baseline(r) if baseline is None else baseline
     spikes = flag_spikes(_scored(spike_candidates(r, margin, hd), baseline), z, margin)
     detected = F.localtimestamp() if run_ts is None else F.lit(run_ts).cast("timestamp_ntz")
-    return spikes.select("lcl_id", "reading_datetime", "kwh",
-                         F.bround("baseline_mean", 4).alias("expected_kwh"),
-                         F.bround("baseline_std", 4).alias("baseline_std"),
-                         F.bround("z", 2).alias("z_score"),
+    return spikes.select("lcl_id", "reading_datetime", "kwh", *score_columns(),
                          F.lit(METHOD).alias("anomaly_method"),
                          severity("z").alias("severity"),
                          detected.alias("detected_at"))

@@ -167,8 +167,10 @@ def future_forecast(series: DataFrame, by=(), horizon: int = HORIZON,
 
 def demand_forecast(series: DataFrame, by=(), horizon: int = HORIZON,
                     min_days: int = MIN_HISTORY_DAYS, run_ts=None) -> DataFrame:
-    """History rows (with actuals) plus future rows (NULL actual), 2 places,
-    for every series with at least ``min_days`` dates."""
+    """History rows (with actuals) plus future rows (NULL actual), rounded
+    half to even to 2 places (on the binary value: a result within an ulp of
+    a tie may round either way), for every series with at least
+    ``min_days`` dates."""
     by = list(by)
     params = trend_params(series, by)
     factors = weekday_factors(series, by, params)
@@ -183,7 +185,8 @@ def demand_forecast(series: DataFrame, by=(), horizon: int = HORIZON,
     both = hist.select(*by, *cols).unionByName(fut.select(*by, *cols))
     generated = F.localtimestamp() if run_ts is None else F.lit(run_ts).cast("timestamp_ntz")
     return both.select(*by, "forecast_date",
-                       *[F.bround(c, 2).alias(c) for c in cols[1:]],
+                       *[(F.rint(F.col(c) * F.lit(100.0)) / F.lit(100.0)).alias(c)
+                         for c in cols[1:]],
                        F.lit(MODEL_NAME).alias("model_name"),
                        generated.alias("generated_at"))
 

@@ -13,7 +13,7 @@ from wattline.sources.tables import read_readings
 
 
 def hourly_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.hourly_baseline(read_readings(spark, tables_dir))
+    return an.hourly_baseline(read_readings(spark, tables_dir)).drop("mean_units")
 
 
 def reading_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,15 +67,17 @@ def household_anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 # Baselines, scores and flagged spikes, shared by the SQL below.
 _ANOMALY_CTE = _HOUSEHOLD_CTE + """,
 b AS (
-    SELECT lcl_id, h, avg(kwh) AS m, stddev_pop(kwh) AS sd, count(*) AS n
+    SELECT lcl_id, h, CAST(sum(u) AS DOUBLE) / count(*) AS mu,
+           CAST(sum(u) AS DOUBLE) / count(*) / 10000.0 AS m, stddev_pop(kwh) AS sd,
+           count(*) AS n
     FROM r GROUP BY lcl_id, h HAVING stddev_pop(kwh) > 0.01
 ),
 z AS (
-    SELECT r.lcl_id, r.reading_datetime, r.kwh, b.m, b.sd, (r.kwh - b.m) / b.sd AS z
+    SELECT r.lcl_id, r.reading_datetime, r.kwh, b.m, b.mu, b.sd, (r.kwh - b.m) / b.sd AS z
     FROM r JOIN b ON r.lcl_id = b.lcl_id AND r.h = b.h
 ),
 a AS (
-    SELECT lcl_id, reading_datetime, kwh, round_even(m, 4) AS expected_kwh,
+    SELECT lcl_id, reading_datetime, kwh, round_even(mu, 0) / 10000.0 AS expected_kwh,
            round_even(sd, 4) AS baseline_std, round_even(z, 2) AS z_score,
            'Z-Score (Household-Hour Baseline)' AS anomaly_method,
            CASE WHEN z >= 5 THEN 'Critical' WHEN z >= 3.5 THEN 'High' ELSE 'Warning' END
@@ -90,7 +92,7 @@ SELECT lcl_id, h AS hour, m AS baseline_mean, sd AS baseline_std,
 """
 
 READING_ZSCORES_SQL = _ANOMALY_CTE + """
-SELECT lcl_id, reading_datetime, kwh, round_even(m, 4) AS expected_kwh,
+SELECT lcl_id, reading_datetime, kwh, round_even(mu, 0) / 10000.0 AS expected_kwh,
        round_even(sd, 4) AS baseline_std, round_even(z, 2) AS z_score FROM z
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.calendar import hour_start
 from wattline.functions.numeric import kwh_units, units_to_kwh
-from wattline.operators.anomalies import severity
+from wattline.operators.anomalies import score_columns, severity
 from wattline.sources.messages import inspect_messages, messages_to_readings
 from wattline.sources.tables import current_version_path, write_table
 
@@ -55,15 +55,12 @@ def anomaly_alerts(stream: DataFrame, baseline: DataFrame, z: float = 3.0,
     """Stream readings scored against a stored household-hour baseline
     (a stream-static equi-join); spikes are emitted with a severity."""
     readings = messages_to_readings(stream).withColumn("hour", F.hour("reading_datetime"))
-    b = baseline.select("lcl_id", "hour", "baseline_mean", "baseline_std")
+    b = baseline.select("lcl_id", "hour", "baseline_mean", "baseline_std", "mean_units")
     scored = readings.join(b, ["lcl_id", "hour"]).withColumn(
         "z", (F.col("kwh") - F.col("baseline_mean")) / F.col("baseline_std"))
     spikes = scored.filter((F.col("z") >= F.lit(z)) &
                            (F.col("kwh") > F.col("baseline_mean") + F.lit(margin)))
-    return spikes.select("lcl_id", "reading_datetime", "kwh",
-                         F.bround("baseline_mean", 4).alias("expected_kwh"),
-                         F.bround("baseline_std", 4).alias("baseline_std"),
-                         F.bround("z", 2).alias("z_score"),
+    return spikes.select("lcl_id", "reading_datetime", "kwh", *score_columns(),
                          severity("z").alias("severity"))
 
 
