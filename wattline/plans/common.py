@@ -14,7 +14,7 @@ from wattline import schemas
 from wattline.functions.calendar import month_key
 from wattline.operators.upsert import merge_replacing
 from wattline.operators.usage import usable_readings
-from wattline.session import warehouse_dir
+from wattline.session import checkpoint_dir, warehouse_dir
 from wattline.sources.tables import current_version_path, read_table, write_table
 
 # How each analytics table is keyed, partitioned and sorted when stored.
@@ -95,6 +95,15 @@ def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None =
     return schemas.conform(spark.read.parquet(written), schema)
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate that several branches of a job read (the
+    household-day aggregate, a per-household series) in the shared
+    checkpoint folder, cutting its lineage: the branches read it instead of
+    recomputing it from the readings, and a lost executor costs no rescan."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def has_readings(r: DataFrame) -> bool:
     """True when at least one reading has a kWh value (a one-row probe)."""
     return not usable_readings(r).isEmpty()

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import forecast as fc
-from wattline.plans.common import store
+from wattline.plans.common import shared, store
 from wattline.plans.rollup_jobs import _READINGS_CTE
 from wattline.sources.tables import read_readings
 
@@ -70,7 +70,12 @@ def demand_forecast(spark: SparkSession, tables_dir: str, warehouse: str | None
 
 
 def household_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fc.demand_forecast(_series(spark, tables_dir, by=("lcl_id",)), by=("lcl_id",))
+    """The forecast fitted per household.  The household series feeds the
+    trend, the factors, the fit and the future rows; it is checkpointed to
+    the shared checkpoint folder so those branches read it instead of
+    aggregating the readings again, and a lost executor costs no rescan."""
+    series = shared(_series(spark, tables_dir, by=("lcl_id",)))
+    return fc.demand_forecast(series, by=("lcl_id",))
 
 
 def forecast_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

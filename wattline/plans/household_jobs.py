@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.operators import households as hh
 from wattline.operators import reports
 from wattline.operators.usage import household_day
-from wattline.plans.common import has_readings, store
+from wattline.plans.common import has_readings, shared, store
 from wattline.plans.rollup_jobs import _READINGS_CTE
 from wattline.sources.tables import read_readings
 
@@ -48,7 +48,8 @@ def approx_tier_cutpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def household_tiers_quantile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hh.household_tiers_quantile(read_readings(spark, tables_dir))
+    r = read_readings(spark, tables_dir)
+    return hh.household_tiers_quantile(r, hd=shared(household_day(r)))
 
 
 def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,12 +57,13 @@ def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quantile_tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.tier_distribution(hh.household_tiers_quantile(read_readings(spark, tables_dir)))
+    r = read_readings(spark, tables_dir)
+    return reports.tier_distribution(hh.household_tiers_quantile(r, hd=shared(household_day(r))))
 
 
 def tier_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = read_readings(spark, tables_dir)
-    hd = household_day(r)
+    hd = shared(household_day(r))
     return reports.tier_crosstab(hh.household_summary(r, hd=hd),
                                  hh.household_tiers_quantile(r, hd=hd))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.operators import anomalies, households, measures, quality, reports
 from wattline.operators.usage import household_day, household_monthly_usage
 from wattline.plans.anomaly_jobs import _ANOMALY_CTE
+from wattline.plans.common import shared
 from wattline.plans.rollup_jobs import HOUSEHOLD_MONTHLY_USAGE_SQL
 from wattline.sources.tables import read_readings, read_source
 
@@ -29,7 +30,7 @@ def household_month_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def anomaly_rate_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether spikes concentrate in heavy users: anomaly rates per tier."""
     r = read_readings(spark, tables_dir)
-    hd = household_day(r)
+    hd = shared(household_day(r))
     return reports.anomaly_rate_by_tier(households.household_summary(r, hd=hd),
                                         anomalies.detect_anomalies(r, hd=hd))
 

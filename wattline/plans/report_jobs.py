@@ -9,6 +9,7 @@ from wattline.operators import households as hh
 from wattline.operators import measures, reports, rollups
 from wattline.operators.usage import household_day, household_monthly_usage
 from wattline.plans.anomaly_jobs import _ANOMALY_CTE
+from wattline.plans.common import shared
 from wattline.plans.household_jobs import HOUSEHOLD_SUMMARY_SQL
 from wattline.plans.rollup_jobs import (DAILY_ROLLUP_SQL, HOURLY_ROLLUP_SQL, MONTHLY_ROLLUP_SQL,
                                         _READINGS_CTE, readings_from)
@@ -67,14 +68,14 @@ def sliced_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consumption_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = read_readings(spark, tables_dir)
-    hd = household_day(r)
+    hd = shared(household_day(r))
     return measures.consumption_measures(rollups.daily_rollup(r, hd=hd),
                                          hh.household_summary(r, hd=hd))
 
 
 def consumption_measures_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = read_readings(spark, tables_dir)
-    hd = household_day(r)
+    hd = shared(household_day(r))
     return measures.consumption_measures_by_month(rollups.daily_rollup(r, hd=hd),
                                                   household_monthly_usage(r, hd))
 
