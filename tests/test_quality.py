@@ -9,6 +9,7 @@ CASES = [
     ("household_month_ranking", jobs.household_month_ranking, jobs.HOUSEHOLD_MONTH_RANKING_SQL),
     ("anomaly_rate_by_tier", jobs.anomaly_rate_by_tier, jobs.ANOMALY_RATE_BY_TIER_SQL),
     ("forecast_backtest", jobs.forecast_backtest, jobs.FORECAST_BACKTEST_SQL),
+    ("peak_demand_households", jobs.peak_demand_households, jobs.PEAK_DEMAND_HOUSEHOLDS_SQL),
 ]
 
 

@@ -187,6 +187,28 @@ def household_month_ranking(household_months: DataFrame, k: int = 10) -> DataFra
                   .select("year", "month", "rank", "lcl_id", "total_kwh", "days_with_data"))
 
 
+def peak_demand_households(r: DataFrame, k: int = 3) -> DataFrame:
+    """Per date, the ``k`` households that used the most in that date's peak
+    hour, with their share of the peak-hour total (ties by id).
+
+    Readings are matched to the peak (date, hour) table, which has one row
+    per date; the per-household sums are combined map-side and the ranking
+    is limited per task before its shuffle."""
+    u = usable_readings(r)
+    peaks = rollups.daily_peak_hour(r).withColumnRenamed("peak_hour", "hour")
+    at_peak = u.join(peaks, ["reading_date", "hour"])
+    per = (at_peak.groupBy("reading_date", "hour", "lcl_id")
+                  .agg(F.sum("units").alias("units")))
+    totals = per.groupBy("reading_date").agg(F.sum("units").alias("peak_units"))
+    w = Window.partitionBy("reading_date").orderBy(F.col("units").desc(), F.col("lcl_id"))
+    top = (per.withColumn("rank", F.row_number().over(w).cast("int"))
+              .filter(F.col("rank") <= F.lit(k)))
+    return (top.join(totals, "reading_date")
+               .select("reading_date", F.col("hour").alias("peak_hour"), "rank", "lcl_id",
+                       units_to_kwh("units").alias("peak_hour_kwh"),
+                       (F.col("units") / F.col("peak_units")).alias("share_of_peak")))
+
+
 def anomaly_rate_by_tier(households: DataFrame, anomalies: DataFrame) -> DataFrame:
     """Per fixed consumer tier: households, readings, anomalies and anomalies
     per thousand readings."""

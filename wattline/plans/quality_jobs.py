@@ -9,7 +9,7 @@ from wattline.operators import anomalies, households, measures, quality, reports
 from wattline.operators.usage import household_day, household_monthly_usage
 from wattline.plans.anomaly_jobs import _ANOMALY_CTE
 from wattline.plans.common import shared
-from wattline.plans.rollup_jobs import HOUSEHOLD_MONTHLY_USAGE_SQL
+from wattline.plans.rollup_jobs import HOUSEHOLD_MONTHLY_USAGE_SQL, _READINGS_CTE
 from wattline.sources.tables import read_readings, read_source
 
 
@@ -40,6 +40,29 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.forecast_backtest(read_source(spark, tables_dir, "forecast_store"))
 
 
+def peak_demand_households(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three households using the most in each date's peak hour."""
+    return reports.peak_demand_households(read_readings(spark, tables_dir))
+
+
+PEAK_DEMAND_HOUSEHOLDS_SQL = _READINGS_CTE + """,
+dh AS (SELECT d, h, sum(u) AS s FROM r GROUP BY d, h),
+p AS (SELECT d, arg_max(h, s * 100 - h) AS ph FROM dh GROUP BY d),
+per AS (
+    SELECT r.d, r.h, r.lcl_id, sum(r.u) AS units
+    FROM r JOIN p ON r.d = p.d AND r.h = p.ph GROUP BY 1, 2, 3
+),
+tot AS (SELECT d, sum(units) AS pu FROM per GROUP BY d),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY d ORDER BY units DESC, lcl_id) AS INTEGER)
+           AS rank
+    FROM per
+)
+SELECT ranked.d AS reading_date, CAST(h AS INTEGER) AS peak_hour, rank, lcl_id,
+       CAST(units AS DOUBLE) / 10000.0 AS peak_hour_kwh, CAST(units AS DOUBLE) / pu AS share_of_peak
+FROM ranked JOIN tot ON ranked.d = tot.d WHERE rank <= 3
+"""
+
 HOUSEHOLD_MONTH_RANKING_SQL = f"""
 SELECT year, month, rank, lcl_id, total_kwh, days_with_data FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY year, month
