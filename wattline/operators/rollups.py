@@ -20,7 +20,7 @@ from wattline.operators.usage import (date_hour_totals, hour_stats, household_da
 
 
 def hourly_rollup(r: DataFrame, scale: int | None = 4,
-                  hd: DataFrame | None = None) -> DataFrame:
+                  hd: DataFrame | None = None, hs: DataFrame | None = None) -> DataFrame:
     """Statistics per clock hour with calendar parts.
 
     Totals and extremes are combined map-side by hour; distinct households
@@ -28,7 +28,8 @@ def hourly_rollup(r: DataFrame, scale: int | None = 4,
     row per hour when they meet.
     """
     hd = household_day(r) if hd is None else hd
-    agg = hour_stats(r).join(households_per_hour(hd), "reading_hour")
+    hs = hour_stats(r) if hs is None else hs
+    agg = hs.join(households_per_hour(hd), "reading_hour")
     h = F.col("reading_hour")
     return agg.select(
         "reading_hour",

@@ -54,6 +54,13 @@ def hour_stats(r: DataFrame) -> DataFrame:
                  F.max("kwh").alias("max_kwh")))
 
 
+def totals_from_hour_stats(hs: DataFrame) -> DataFrame:
+    """(reading_date, hour, units) from the per-clock-hour statistics."""
+    h = F.col("reading_hour")
+    return hs.select(h.cast("date").alias("reading_date"), F.hour(h).cast("int").alias("hour"),
+                     "units")
+
+
 def households_per_hour(hd: DataFrame) -> DataFrame:
     """Exact distinct households per clock hour, from the household-day
     hour sets: each household-day row names the hours it has, so the count

@@ -1,8 +1,8 @@
 """The daily refresh: gate on ingestion, rebuild every analytics table from
 the full raw history, report table counts.
 
-The shared aggregates (household-day and date-hour totals) are computed
-once and persisted, so the raw readings are scanned and
+The shared aggregates (household-day, per-clock-hour statistics and the
+date series) are computed once and persisted, so the raw readings are scanned and
 shuffled once per grain rather than once per table; a lost executor's
 blocks are recomputed from lineage.
 """
@@ -18,7 +18,7 @@ from wattline.operators import anomalies as an
 from wattline.operators import forecast as fc
 from wattline.operators import households as hh
 from wattline.operators import rollups
-from wattline.operators.usage import date_hour_totals, household_day
+from wattline.operators.usage import household_day, hour_stats, totals_from_hour_stats
 from wattline.plans.common import read_analytics, store
 from wattline.sources.tables import read_readings
 
@@ -85,23 +85,24 @@ def refresh_analytics(spark: SparkSession, tables_dir: str,
     r = read_readings(spark, tables_dir)
     level = StorageLevel.MEMORY_AND_DISK
     hd = household_day(r).persist(level)
-    totals = date_hour_totals(r).persist(level)
+    hs = hour_stats(r).persist(level)
+    totals = totals_from_hour_stats(hs)
+    series = fc.daily_series(r, hd=hd).persist(level)
     try:
         # The run recomputes the whole history, so each table is replaced as
         # a whole: no key appears twice and no stale key survives.
         def put(name, df, mode="replace"):
             store(spark, name, df, warehouse, mode=mode, tables_dir=tables_dir)
 
-        put("hourly_energy_consumption", rollups.hourly_rollup(r, hd=hd))
+        put("hourly_energy_consumption", rollups.hourly_rollup(r, hd=hd, hs=hs))
         put("daily_energy_consumption", rollups.daily_rollup(r, hd=hd, totals=totals))
         put("monthly_energy_consumption", rollups.monthly_rollup(r, hd=hd))
         put("household_energy_summary", hh.household_summary(r, hd=hd))
         put("energy_anomalies", an.detect_anomalies(r, hd=hd))
-        series = fc.daily_series(r, hd=hd)
         if series.count() >= fc.MIN_HISTORY_DAYS:
             put("energy_forecast", fc.demand_forecast(series))
     finally:
-        for df in (hd, totals):
+        for df in (hd, hs, series):
             df.unpersist()
     counts = [("raw_smart_meter_events", int(checked["total_rows"]))]
     for name in TABLE_NAMES[1:]:
