@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wattline.functions import calendar as cal
 from wattline.functions.numeric import mean_units, units_to_kwh
 from wattline.operators.usage import (date_hour_totals, hour_stats, household_day,
-                                      households_per_hour)
+                                      household_hour_sets, households_per_hour)
 
 
 def hourly_rollup(r: DataFrame, scale: int | None = 4,
@@ -27,7 +27,7 @@ def hourly_rollup(r: DataFrame, scale: int | None = 4,
     come from the household-day aggregate's hour sets.  Both sides have one
     row per hour when they meet.
     """
-    hd = household_day(r) if hd is None else hd
+    hd = household_hour_sets(r) if hd is None else hd
     hs = hour_stats(r) if hs is None else hs
     agg = hs.join(households_per_hour(hd), "reading_hour")
     h = F.col("reading_hour")

@@ -42,6 +42,15 @@ def household_day(r: DataFrame) -> DataFrame:
                  F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours_mask")))
 
 
+def household_hour_sets(r: DataFrame) -> DataFrame:
+    """Per (lcl_id, reading_date): only the 24-bit set of hours with a
+    reading; the slim form of the household-day aggregate when nothing else
+    of it is needed."""
+    return (usable_readings(r)
+            .groupBy("lcl_id", "reading_date")
+            .agg(F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours_mask")))
+
+
 def hour_stats(r: DataFrame) -> DataFrame:
     """Per clock hour: unit total, reading count and extremes of all
     households.  Combined map-side, so the shuffle carries one row per hour
