@@ -66,12 +66,8 @@ def spike_candidates(r: DataFrame, margin: float = 0.5,
     The smallest reading comes from the household-day aggregate when one is
     given, saving a scan."""
     u = usable_readings(r)
-    floor = (u.agg(F.min("kwh").alias("_floor")) if hd is None
-             else hd.agg(F.min("min_kwh").alias("_floor")))
-    # A global aggregate: exactly one row.
-    return (u.crossJoin(F.broadcast(floor))
-             .filter(F.col("kwh") > F.col("_floor") + F.lit(margin))
-             .drop("_floor"))
+    floor = (u.agg(F.min("kwh")) if hd is None else hd.agg(F.min("min_kwh"))).scalar()
+    return u.filter(F.col("kwh") > floor + F.lit(margin))
 
 
 def score_readings(r: DataFrame, baseline: DataFrame | None = None) -> DataFrame:

@@ -35,12 +35,15 @@ HORIZON = 30
 MIN_HISTORY_DAYS = 7
 
 
-def _join(left: DataFrame, right: DataFrame, by, extra=()) -> DataFrame:
-    keys = list(by) + list(extra)
-    if keys:
-        return left.join(right, keys)
-    # Without a series key the right side is a one-row aggregate.
-    return left.crossJoin(F.broadcast(right))
+def _join(left: DataFrame, right: DataFrame, by) -> DataFrame:
+    """Attach per-series values to the rows of each series.  Without a
+    series key the right side is one aggregate row (or none), attached as a
+    scalar subquery; its columns are NULL when it has no row."""
+    if by:
+        return left.join(right, list(by))
+    one = right.select(F.struct(*right.columns).alias("_one")).scalar()
+    return left.withColumn("_one", one).select(
+        *left.columns, *[F.col(f"_one.{c}").alias(c) for c in right.columns])
 
 
 def _window(by):
@@ -178,7 +181,8 @@ def demand_forecast(series: DataFrame, by=(), horizon: int = HORIZON,
     eligible = (params.filter(F.col("history_days") >= min_days)
                       .select(*by, F.lit(1).alias("_eligible")))
     hist = fitted.select(*by, "forecast_date", "actual_kwh", *_band_columns(Z_BAND))
-    hist = _join(hist, eligible, by).drop("_eligible")
+    hist = (_join(hist, eligible, by).filter(F.col("_eligible").isNotNull())
+                                       .drop("_eligible"))
     fut = future_forecast(series, by, horizon, min_days, params=params, factors=factors,
                           fitted=fitted).withColumn("actual_kwh", F.lit(None).cast("double"))
     cols = ["forecast_date", "actual_kwh", "forecast_kwh", "lower_bound", "upper_bound"]

@@ -47,9 +47,8 @@ def kpi_overview(r: DataFrame, anomalies: DataFrame) -> DataFrame:
         mean_units(F.sum("units"), F.count(F.lit(1)), None).alias("avg_consumption_kwh"),
         F.min("reading_datetime").alias("min_reading_date"),
         F.max("reading_datetime").alias("max_reading_date"))
-    count = anomalies.agg(F.count(F.lit(1)).alias("total_anomalies"))
-    # Both sides are single-row aggregates.
-    return stats.crossJoin(F.broadcast(count))
+    count = anomalies.agg(F.count(F.lit(1))).scalar()
+    return stats.withColumn("total_anomalies", count)
 
 
 def daily_trend(daily: DataFrame) -> DataFrame:
