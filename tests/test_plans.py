@@ -60,3 +60,16 @@ def test_slicer_periods_reach_the_scan(spark, sf0001, capsys):
     r = read_readings(spark, sf0001)
     text = plan_text(reports.apply_slicers(r, years=[2023], months=[1, 2]), capsys)
     assert "GreaterThanOrEqual(reading_datetime" in text
+
+
+@pytest.mark.parametrize("name", ["hourly", "daily", "monthly", "households", "anomalies",
+                                  "per_household_forecast", "csv", "messages", "sliced"])
+def test_no_cross_joins(spark, sf0001, capsys, name):
+    text = plan_text(jobs(spark, sf0001)[name], capsys)
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_single_series_forecast_has_no_cross_join(spark, sf0001, capsys):
+    r = read_readings(spark, sf0001)
+    text = plan_text(forecast.demand_forecast(forecast.daily_series(r)), capsys)
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
