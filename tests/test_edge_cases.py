@@ -186,3 +186,22 @@ def test_with_calendar_parts(spark):
         (1, 7, "Sunday", 1, "Spring")
     assert (dec.month_name, dec.season, dec.day_of_week, dec.is_weekend) == \
         ("December", "Winter", 1, 0)
+
+
+def test_approx_quantiles_stay_within_the_rank_bound(spark):
+    import random
+    rnd = random.Random(11)
+    # Made-up daily means: a skewed spread with repeated values.
+    values = [round(rnd.lognormvariate(1.5, 0.8), 3) for _ in range(5000)]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    (q33, q66), n = households.approx_quantiles(df, "d", [0.33, 0.66])
+    s = sorted(values)
+
+    def exact(p):
+        h = p * (n - 1)
+        k = math.floor(h)
+        return s[k] + (h - k) * (s[min(k + 1, n - 1)] - s[k])
+
+    assert n == 5000
+    assert exact(0.32) <= q33 <= exact(0.34)
+    assert exact(0.65) <= q66 <= exact(0.67)
