@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.operators import anomalies as an
 from wattline.operators import households as hh
 from wattline.operators import reports
-from wattline.plans.common import store
+from wattline.operators.usage import household_day
+from wattline.plans.common import shared, store
 from wattline.plans.household_jobs import _HOUSEHOLD_CTE
 from wattline.sources.tables import read_readings
 
@@ -61,7 +62,9 @@ def daily_anomaly_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def household_anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = read_readings(spark, tables_dir)
-    return reports.household_anomaly_summary(an.detect_anomalies(r), hh.household_summary(r))
+    hd = shared(household_day(r))
+    return reports.household_anomaly_summary(an.detect_anomalies(r, hd=hd),
+                                             hh.household_summary(r, hd=hd))
 
 
 # Baselines, scores and flagged spikes, shared by the SQL below.
