@@ -98,7 +98,8 @@ def draw_chances(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
 def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
                   keep_share: float = 0.8, power: float = 0.8, seed: int = 0,
                   topic: Column | None = None) -> DataFrame:
-    """Each document's margins, tokens, chance and whether it is drawn.
+    """Each document's margins, tokens, chance and whether it is drawn
+    (``kept``); ``row`` holds all its columns.
 
     The draw depends on ``doc_id`` and ``seed`` alone, so repeated rows are
     drawn together and a rerun draws the same documents.  Missing margins form
@@ -106,16 +107,16 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     """
     text = F.col("text")
     told = docs.select(
-        "doc_id", *(F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(c)
+        "doc_id", F.struct("*").alias("row"), *(F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(c)
                     for c in MARGINS[:2]),
         F.coalesce(text_topic(text) if topic is None else topic, F.lit(MISSING)).alias("topic"),
         text_tokens(text).alias("tokens"))
     chances = draw_chances(told, targets, keep_share, power)
     spot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return (told.join(chances, list(MARGINS))
-            .select("doc_id", *MARGINS, "tokens", "chance", (spot < F.col("chance")).alias("kept")))
+            .select("doc_id", *MARGINS, "tokens", "chance", (spot < F.col("chance")).alias("kept"), "row"))
 
 
 def document_mix(spark, tables_dir: str) -> DataFrame:
     """Chances and draw for every document of a tables folder."""
-    return mix_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return mix_documents(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("row")

@@ -13,11 +13,12 @@ import re
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.random_field import RandomField, Sequence, fit_field
-from wattline.llm.texts import bounded_sample, map_texts
+from wattline.llm.texts import bounded_sample, map_texts, rewrite_rows
 from wattline.llm.words import TextSlice, count_between
 
 KINDS = ("email", "ip", "card", "phone")
@@ -244,22 +245,24 @@ def texts_where(part: TextSlice, wanted: np.ndarray) -> list[str]:
             for a, b, ok in zip(bounds[:-1], bounds[1:], wanted.tolist())]
 
 
+def mask_text(text: str, field: RandomField) -> str:
+    pieces, at = [], 0
+    for start, end, kind in all_spans(text, field)[1]:
+        if start >= at:
+            pieces += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
 def mask_personal_data(docs: DataFrame, field: RandomField) -> DataFrame:
-    """``doc_id`` and ``text`` with every span replaced by its kind in angle
-    brackets, such as ``<email>``; a null text stays empty."""
+    """The rows of ``docs`` with every span of their texts replaced by its kind
+    in angle brackets, such as ``<email>``; a null text becomes empty."""
 
-    def mask(part: TextSlice) -> dict:
-        out = []
-        for text in part.texts():
-            pieces, at = [], 0
-            for start, end, kind in all_spans(text, field)[1] if TELLING.search(text) else []:
-                if start >= at:
-                    pieces += [text[at:start], f"<{kind}>"]
-                at = max(at, end)
-            out.append("".join([*pieces, text[at:]]))
-        return {"text": out}
-
-    return map_texts(docs, mask, "text string")
+    def mask(part: TextSlice) -> tuple[pa.Array, None]:
+        return pa.array([mask_text(t, field) if TELLING.search(t) else t for t in part.texts()],
+                        pa.string()), None
+
+    return rewrite_rows(docs, mask)
 
 
 def document_personal_data(spark, tables_dir: str) -> DataFrame:

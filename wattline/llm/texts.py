@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattline.llm.words import SLICE_BYTES, TextSlice, text_slices
+from wattline.session import checkpoint_dir, new_run_id
 
 
 def map_texts(docs: DataFrame, per_slice: Callable[[TextSlice], dict], fields: str,
@@ -57,7 +58,38 @@ def explode_texts(docs: DataFrame, per_slice: Callable[[TextSlice, pa.Array], di
     return docs.select(F.col(key), F.col(text)).mapInArrow(run, schema)
 
 
+def rewrite_rows(docs: DataFrame, change: Callable[[TextSlice], tuple[pa.Array | None, pa.Array | None]],
+                 text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with all their columns, in place, without a join.
+
+    For each slice ``change`` returns new texts (or None to leave them) and a
+    mask of the rows to keep (or None for all)."""
+    at = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(at)):
+                rows = batch.slice(part.first, part.last - part.first)
+                texts, keep = change(part)
+                if texts is not None:
+                    rows = rows.set_column(at, batch.schema.field(at), texts.cast(rows.column(at).type))
+                yield rows if keep is None else rows.filter(keep)
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int = 0) -> DataFrame:
     """At most ``limit`` rows, the same ones in every run: those whose hashed
     key is smallest.  For fitting models, never for applying them."""
     return rows.orderBy(F.xxhash64(F.col(key), F.lit(seed)), F.col(key)).limit(limit)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write an intermediate table that is read more than once, and read it back.
+
+    It goes to a new folder under the shared checkpoint folder.  Parquet's
+    encodings keep long narrow tables much smaller there than ``checkpoint()``
+    does, and a lost executor loses none of it."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
