@@ -8,26 +8,29 @@ smallest, so equal windows have the same phrase.
 2. Documents are dealt to blocks.  Each block compiles an Aho-Corasick automaton
    of the confirmed phrases that it holds, and streams its documents through it
    to locate every occurrence.
-3. Only the windows around those are compared across documents: the first place
-   of each stays, and the words that any later one covers are removed.
+3. Only the windows around those are compared across blocks: the first place of
+   each stays, and the words that any later one covers are removed.
+
+Hashes and places travel packed, many to a row.  What repeats within one slice
+or block is settled there, so a phrase that a third of all documents share
+arrives once per slice or block, not once per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.texts import explode_texts, stored
+from wattline.llm.texts import explode_texts
 from wattline.llm.words import TextSlice, Words, find_words, text_slices, window_hashes
 
 WINDOW = 20
 PHRASE = 5
 BLOCK_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -65,121 +68,221 @@ def representatives(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts, least[starts]
 
 
-def phrase_rows(part: TextSlice, keys: pa.Array) -> dict:
-    """Hash, block and text of every phrase that represents a window."""
+def pack(keys: np.ndarray, *columns: np.ndarray) -> list:
+    """Distinct keys, and per column the values of each key as bytes."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else keys
+    bounds = [*cuts.tolist(), len(keys)]
+    return [keys[cuts], *([column[order][a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                          for column in columns)]
+
+
+def unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def phrase_rows(part: TextSlice, blocks: pa.Array, buckets: int) -> dict:
+    """The phrases that represent windows, with the blocks that hold them.
+
+    Those seen twice in the slice are confirmed and go straight to their blocks
+    (keys below zero); one entry still tells the others' bucket."""
     words = find_words(part)
     starts, hashes = representatives(words)
-    phrases = window_hashes(words.hashes, PHRASE)
-    # The phrase lies somewhere in its run's first window.
-    ahead = np.arange(WINDOW - PHRASE + 1)
-    place = starts + (phrases[starts[:, None] + ahead] == hashes[:, None]).argmax(axis=1)
-    raw = part.data.tobytes()
-    bounds = zip(words.starts[place].tolist(), words.ends[place + PHRASE - 1].tolist())
-    texts = [b" ".join(raw[a:b].split()).decode("utf-8", "replace") for a, b in bounds]
     owner = np.searchsorted(words.first, starts, "right") - 1
-    return {"hash": hashes.view(np.int64), "block": keys.take(pa.array(owner)), "phrase": texts}
+    block = blocks.to_numpy()[owner].astype(np.int32)
+    _, first, which, seen = np.unique(hashes, return_index=True, return_inverse=True,
+                                      return_counts=True)
+    twice = seen[which] > 1
+    told = np.where(seen > 1, -1, block[first]).astype(np.int32)
+    sent = pack((hashes[first] % np.uint64(buckets)).astype(np.int64), hashes[first], told)
+    direct = pack(-1 - block[twice].astype(np.int64), hashes[twice], block[twice])
+    return {name: [*a, *b] for name, a, b in zip(("key", "hashes", "blocks"), sent, direct)}
 
 
-def locate_windows(docs: pa.Table, phrases: list[str]) -> Iterator[pa.Table]:
-    """Stream a block's documents through the automaton of its phrases, and
-    return the windows that a located phrase represents."""
+def confirm(rows: pa.Table) -> pa.Table:
+    """Phrases of one bucket that occur in two places, packed by block."""
+    hashes, blocks = unpack(rows["hashes"], np.uint64), unpack(rows["blocks"], np.int32)
+    if rows["key"][0].as_py() >= 0:
+        order = np.argsort(hashes, kind="stable")
+        hashes, blocks = hashes[order], blocks[order]
+        same = hashes[1:] == hashes[:-1]
+        group = np.concatenate([[0], np.cumsum(~same)])
+        known = (np.bincount(group) > 1) | (np.bincount(group, blocks < 0) > 0)
+        keep = known[group] & (blocks >= 0)
+        hashes, blocks = hashes[keep], blocks[keep]
+    return pa.table(dict(zip(("block", "hashes"), pack(blocks, hashes))),
+                    schema=pa.schema([("block", pa.int32()), ("hashes", pa.binary())]))
+
+
+def phrase_automaton(parts: list[tuple[TextSlice, Words]], confirmed: np.ndarray):
+    """An automaton of the texts of the confirmed phrases that a block holds."""
     automaton = ahocorasick.Automaton()
-    for p in phrases:
-        automaton.add_word(f" {p} ", len(p))
+    left = np.unique(confirmed)
+    for part, words in parts:
+        ends = np.repeat(words.first[1:], np.diff(words.first))
+        inner = np.flatnonzero(np.arange(len(ends)) + PHRASE <= ends)
+        if not len(left) or not len(inner):
+            continue
+        found, place = np.unique(window_hashes(words.hashes, PHRASE)[inner], return_index=True)
+        place = inner[place]
+        at = np.minimum(np.searchsorted(left, found), len(left) - 1)
+        hit = left[at] == found
+        raw = part.data.tobytes()
+        for i in place[hit].tolist():
+            text = b" ".join(raw[words.starts[i]:words.ends[i + PHRASE - 1]].split())
+            text = text.decode("utf-8", "replace")
+            automaton.add_word(f" {text} ", len(text))
+        left = np.delete(left, at[hit])
     automaton.make_automaton()
-    for part in text_slices(docs["text"]):
-        words = find_words(part)
-        grams, least, whole = window_phrases(words)
+    return automaton
+
+
+def locate_windows(part: TextSlice, words: Words, automaton) -> tuple[np.ndarray, np.ndarray]:
+    """Windows represented by a phrase that the automaton locates: the position
+    of each in the slice's words, and its representative."""
+    phrases, least, whole = window_phrases(words)
+    raw = part.data.tobytes()
+    located = np.zeros(len(words.hashes) + 1, bool)
+    for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
+        if b - a < WINDOW or not len(automaton):
+            continue
+        text = b" ".join(raw[part.offsets[i]:part.offsets[i + 1]].split()).decode("utf-8", "replace")
+        begins = np.array([end - size for end, size in automaton.iter(f" {text} ")], np.int64)
+        if len(begins):
+            codes = np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32)
+            located[a + np.searchsorted(np.flatnonzero(codes == 32), begins - 1)] = True
+    known = np.unique(phrases[np.flatnonzero(located[:len(phrases)])])
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    at = np.minimum(np.searchsorted(known, least), len(known) - 1)
+    starts = np.flatnonzero(whole & (known[at] == least))
+    return starts, least[starts]
+
+
+def later_places(windows: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which windows already start at a smaller document or position."""
+    order = np.lexsort((starts, docs, windows))
+    later = np.zeros(len(windows), bool)
+    later[order[1:]] = windows[order[1:]] == windows[order[:-1]]
+    return later
+
+
+def runs(docs: np.ndarray, starts: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First index and length of each run of successive starts."""
+    begins = np.ones(len(docs), bool)
+    begins[1:] = (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1)
+    for x in same:
+        begins[1:] |= x[1:] != x[:-1]
+    first = np.flatnonzero(begins)
+    return first, np.diff(np.append(first, len(docs))).astype(np.int32)
+
+
+PLACES = ("key", "block", "docs", "starts", "counts", "windows")
+NO_PLACES = pa.table({n: pa.array([], t) for n, t in zip(
+    PLACES, [pa.int64(), pa.int32(), *[pa.binary()] * 4])})
+PLACES_SCHEMA = "key bigint, block int, docs binary, starts binary, counts binary, windows binary"
+
+
+def block_windows(texts: pa.Table, confirmed: pa.Table, buckets: int) -> pa.Table:
+    """Located windows of a block.  Later places within the block are final and
+    go to the block (key below zero); first places go to their phrase's bucket."""
+    parts = [(part, find_words(part)) for part in text_slices(texts["text"])]
+    automaton = phrase_automaton(parts, unpack(confirmed["hashes"], np.uint64))
+    ids, found = texts["doc_id"].to_numpy(), []
+    for part, words in parts:
+        at, phrase = locate_windows(part, words, automaton)
+        owner = np.searchsorted(words.first, at, "right") - 1
+        found.append((window_hashes(words.hashes, WINDOW)[at], ids[part.first + owner],
+                      (at - words.first[owner]).astype(np.int32), phrase))
+    windows, docs, starts, phrase = map(np.concatenate, zip(*found))
+    block = texts["block"][0].as_py()
+    later = later_places(windows, docs, starts)
+    first, count = runs(docs[later], starts[later])
+    final = [docs[later][first].tobytes(), starts[later][first].tobytes(), count.tobytes(), b""]
+    windows, docs, starts, phrase = (x[~later] for x in (windows, docs, starts, phrase))
+    first, count = runs(docs, starts, phrase)
+    bucket = (phrase % np.uint64(buckets)).astype(np.int64)
+    keys, docs, starts, count = pack(bucket[first], docs[first], starts[first], count)
+    _, windows = pack(bucket, windows)
+    rows = [[-1 - block, *keys.tolist()], [block] * (len(keys) + 1),
+            *([a, *b] for a, b in zip(final, (docs, starts, count, windows)))]
+    return pa.table(rows, names=PLACES).cast(pa.schema(
+        [("key", pa.int64()), ("block", pa.int32()), *((n, pa.binary()) for n in PLACES[2:])]))
+
+
+def settle(rows: pa.Table) -> pa.Table:
+    """Runs of later places among the windows of one bucket, packed by block."""
+    docs, starts = unpack(rows["docs"], np.int64), unpack(rows["starts"], np.int32)
+    counts = unpack(rows["counts"], np.int32)
+    blocks = np.repeat(rows["block"].to_numpy(), [len(x) // 4 for x in rows["counts"].to_pylist()])
+    if rows["key"][0].as_py() >= 0:
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        docs, blocks = np.repeat(docs, counts), np.repeat(blocks, counts)
+        starts = (np.repeat(starts, counts) + within).astype(np.int32)
+        later = later_places(unpack(rows["windows"], np.uint64), docs, starts)
+        docs, starts, blocks = docs[later], starts[later], blocks[later]
+        first, counts = runs(docs, starts)
+        docs, starts, blocks = docs[first], starts[first], blocks[first]
+    return pa.table(dict(zip(("block", "docs", "starts", "counts"),
+                             pack(blocks.astype(np.int32), docs, starts, counts))),
+                    schema=pa.schema([("block", pa.int32()), ("docs", pa.binary()),
+                                      ("starts", pa.binary()), ("counts", pa.binary())]))
+
+
+def cut_block(texts: pa.Table, places: pa.Table) -> pa.Table:
+    """What is left of a block's texts once repeated windows are removed."""
+    docs, starts = unpack(places["docs"], np.int64), unpack(places["starts"], np.int32)
+    counts = unpack(places["counts"], np.int32)
+    order = np.argsort(docs, kind="stable")
+    docs, starts, ends = docs[order], starts[order], (starts + counts)[order] + WINDOW - 1
+    ids = texts["doc_id"].to_numpy()
+    low, high = np.searchsorted(docs, ids), np.searchsorted(docs, ids, "right")
+    n, removed, kept, at = [], [], [], 0
+    for part in text_slices(texts["text"]):
         raw = part.data.tobytes()
-        located = np.zeros(len(words.hashes) + 1, bool)
-        for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
-            if b - a < WINDOW:
-                continue
-            text = b" ".join(raw[part.offsets[i]:part.offsets[i + 1]].split()).decode("utf-8", "replace")
-            ends = np.array([end - size for end, size in automaton.iter(f" {text} ")], np.int64)
-            if len(ends):
-                codes = np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32)
-                located[a + np.searchsorted(np.flatnonzero(codes == 32), ends - 1)] = True
-        known = np.unique(grams[np.flatnonzero(located[:len(grams)])])
-        at = np.minimum(np.searchsorted(known, least), max(len(known) - 1, 0))
-        hit = whole & (known[at] == least) if len(known) else np.zeros(len(least), bool)
-        starts = np.flatnonzero(hit)
-        owner = np.searchsorted(words.first, starts, "right") - 1
-        yield pa.table({
-            "window": window_hashes(words.hashes, WINDOW)[starts].view(np.int64),
-            "doc_id": docs["doc_id"].slice(part.first).take(pa.array(owner)),
-            "start": (starts - words.first[owner]).astype(np.int32)})
-
-
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``starts``: the windows that already start earlier, in a
-    document with a smaller id or further up in the same one."""
-    docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
-    number = docs.schema["doc_id"].dataType.simpleString()
-    found = stored(explode_texts(docs.select(block.alias("block"), "text"), phrase_rows,
-                                 "hash bigint, block int, phrase string", key="block"))
-    confirmed = found.groupBy("hash").count().where("count > 1").select("hash")
-    dealt = found.join(confirmed, "hash").select("block", "phrase").distinct()
-
-    def locate(texts: pa.Table, phrases: pa.Table) -> pa.Table:
-        tables = list(locate_windows(texts, phrases["phrase"].to_pylist())) if len(phrases) else []
-        return pa.concat_tables(tables) if tables else empty
-
-    empty = pa.table({"window": pa.array([], pa.int64()), "doc_id": pa.array([], pa.int64()),
-                      "start": pa.array([], pa.int32())})
-    windows = stored(docs.withColumn("block", block).groupBy("block")
-                     .cogroup(dealt.groupBy("block"))
-                     .applyInArrow(locate, f"window bigint, doc_id {number}, start int"))
-    place = F.struct("doc_id", "start")
-    first = (windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("window", "first"))
-    return (windows.join(first, "window").where(place > F.col("first"))
-            .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
-
-
-def remove_repeats(docs: DataFrame, starts: str = "starts") -> DataFrame:
-    """What is left of each text once the words of its repeated windows go:
-    ``n_words``, ``n_removed`` and the kept words joined by one space."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column(1)):
-                words, raw = find_words(part), part.data.tobytes()
-                n, removed, kept = np.diff(words.first), [], []
-                for i in range(part.last - part.first):
-                    text = raw[part.offsets[i]:part.offsets[i + 1]].split()
-                    repeats = batch.column(2)[part.first + i].values
-                    if repeats is None or not len(repeats):
-                        removed.append(0)
-                        kept.append(b" ".join(text).decode("utf-8", "replace"))
-                        continue
-                    change = np.zeros(len(text) + 1, np.int64)
-                    at = repeats.to_numpy()
-                    np.add.at(change, at, 1)
-                    np.subtract.at(change, at + WINDOW, 1)
-                    stays = np.cumsum(change[:-1]) == 0
-                    removed.append(int(len(text) - stays.sum()))
-                    kept.append(b" ".join([text[k] for k in np.flatnonzero(stays)])
-                                .decode("utf-8", "replace"))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, part.last - part.first), pa.array(n),
+        for a, b in zip(part.offsets[:-1].tolist(), part.offsets[1:].tolist()):
+            words = raw[a:b].split()
+            n.append(len(words))
+            mine = slice(low[at], high[at])
+            at += 1
+            if mine.start < mine.stop:
+                change = np.zeros(len(words) + 1, np.int64)
+                np.add.at(change, starts[mine], 1)
+                np.subtract.at(change, ends[mine], 1)
+                stays = np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()
+                words = [words[k] for k in stays]
+            removed.append(n[-1] - len(words))
+            kept.append(b" ".join(words).decode("utf-8", "replace"))
+    return pa.table([texts["doc_id"].combine_chunks(), pa.array(n, pa.int64()),
                      pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                     names=["doc_id", "n_words", "n_removed", "kept"])
 
-    number = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", "text", starts)
-            .mapInArrow(cut, f"doc_id {number}, n_words bigint, n_removed bigint, kept string"))
-
 
 def deduplicate_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and the ``kept`` text of every
-    document.  Null and empty texts have no words; texts under 20 words lose
-    none."""
-    docs = docs.select("doc_id", "text")
-    return remove_repeats(docs.join(repeated_windows(docs), "doc_id", "left"))
+    """``doc_id``, ``n_words``, ``n_removed`` and the ``kept`` text (words joined
+    by one space) of every document.
+
+    A window of 20 words counts as a repeat if it starts earlier: in a document
+    with a smaller id, or further up in the same one.  ``doc_id`` is a whole
+    number; a null one counts as the smallest.  Null and empty texts have no
+    words; texts under 20 words lose none."""
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63))).alias("doc_id"),
+                       F.coalesce("text", F.lit("")).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks, buckets = size // BLOCK_BYTES + 1, size // BUCKET_BYTES + 1
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    confirmed = (explode_texts(docs, lambda part, keys: phrase_rows(part, keys, buckets),
+                               "key bigint, hashes binary, blocks binary", key="block")
+                 .groupBy("key").applyInArrow(confirm, "block int, hashes binary"))
+    dealt = docs.groupBy("block")
+    places = (dealt.cogroup(confirmed.groupBy("block"))
+              .applyInArrow(lambda a, b: block_windows(a, b, buckets) if len(a) else NO_PLACES,
+                            PLACES_SCHEMA)
+              .groupBy("key").applyInArrow(settle, "block int, docs binary, starts binary, counts binary"))
+    return (dealt.cogroup(places.groupBy("block"))
+            .applyInArrow(cut_block, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(-(1 << 63)))))
 
 
 def document_passages(spark, tables_dir: str) -> DataFrame:
