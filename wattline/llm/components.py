@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wattline.plans.common import shared
+from wattline.llm.texts import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = (links.where(F.col("a") != F.col("b"))
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    links = shared(links)
+    links = stored(links)
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a")
-        links = shared(small.select("a", F.col("least").alias("b"))
+        links = stored(small.select("a", F.col("least").alias("b"))
                        .unionByName(small.where(F.col("b") != F.col("least"))
                                     .select(F.col("b").alias("a"), F.col("least").alias("b")))
                        .distinct())

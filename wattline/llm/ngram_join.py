@@ -13,22 +13,24 @@ documents that still lie in different components are compared with each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.components import connected_components, map_groups
+from wattline.llm.packing import PACKED, confirm, pack_occurrences, unpack
 from wattline.llm.prefix_tree import PrefixTree
-from wattline.llm.texts import bounded_sample, map_texts
-from wattline.llm.words import (ASCII_LOWER, SLICE_BYTES, TextSlice, find_words, mix,
-                                window_hashes)
-from wattline.plans.common import shared
+from wattline.llm.texts import bounded_sample, map_texts, stored
+from wattline.llm.words import ASCII_LOWER, TextSlice, find_words, mix, window_hashes
 
 WIDTH = 5
 PERCENT = 80
-ORDER_SAMPLE = 20_000
-SEEN_OFTEN = 4
+ORDER_SAMPLE = 5_000
+SEEN_OFTEN = 3
+BLOCK_BYTES = 4 << 20
 TREE_SETS = 256
 
 
@@ -71,10 +73,10 @@ def frequent_shingles(docs: DataFrame, sample: int = ORDER_SAMPLE) -> tuple[np.n
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
-    Null, empty and blank texts have no shingles and link with nothing.
-    Documents with equal sets always link.
+    ``doc_id`` is a whole number.  Null, empty and blank texts have no shingles
+    and link with nothing.  Documents with equal sets always link.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     often, counts = frequent_shingles(docs)
 
     def prefix(part: TextSlice) -> dict:
@@ -82,9 +84,6 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         sets = shingle_sets(part)
         digests, first = np.zeros((2, len(sets)), np.int64), []
         for i, grams in enumerate(sets):
-            if not len(grams):
-                first.append(grams)
-                continue
             digests[0, i] = grams.sum()
             digests[1, i] = mix(grams.view(np.uint64)).sum().view(np.int64)
             keep = len(grams) + ((-percent * len(grams)) // 100) + 1
@@ -92,39 +91,43 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 at = np.minimum(np.searchsorted(often, grams), len(often) - 1)
                 known = np.where(often[at] == grams, counts[at], 0)
                 grams = grams[np.argsort(known, kind="stable")]
-            first.append(grams[:keep])
+            first.append(grams[:keep].tobytes())
         return {"n_shingles": np.array([len(x) for x in sets], np.int64), "sum1": digests[0],
-                "sum2": digests[1], "prefix": lists(first)}
+                "sum2": digests[1], "prefix": first}
 
-    sets = shared(map_texts(docs, prefix, "n_shingles bigint, sum1 bigint, sum2 bigint, "
-                                          "prefix array<bigint>"))
+    sets = stored(map_texts(docs, prefix, "n_shingles bigint, sum1 bigint, sum2 bigint, "
+                                          "prefix binary"))
     # Equal sets share one representative from here on.
     alike = ["n_shingles", "sum1", "sum2"]
-    unique = (sets.where("n_shingles > 0").groupBy(*alike)
-              .agg(F.min_by("prefix", "doc_id").alias("prefix"), F.min("doc_id").alias("rep")))
-    postings = unique.select("rep", F.col("n_shingles").alias("n"), F.explode("prefix").alias("gram"))
-    met = postings.groupBy("gram").agg(F.min("rep").alias("first"), F.max("rep").alias("last"))
-    postings = shared(postings.join(met.where("first < last").select("gram", "first"), "gram"))
+    unique = stored(sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("rep")))
+    postings = stored(shared_shingles(sets, unique))
+    first = postings.groupBy("gram").agg(F.min("rep").alias("first"), F.max("rep").alias("last"))
+    postings = stored(postings.join(first.where("first < last").select("gram", "first"), "gram"))
+    grams = stored(map_texts(docs.join(postings.select(F.col("rep").alias("doc_id")).distinct(),
+                                       "doc_id", "left_semi"),
+                             lambda part: {"grams": [x.tobytes() for x in shingle_sets(part)]},
+                             "grams binary"))
 
-    number = docs.schema["doc_id"].dataType.simpleString()
     leaders = postings.where("rep != first").select(F.col("first").alias("a"), F.col("rep").alias("b"))
-    links = shared(verify(docs, leaders.distinct(), percent, number))
+    links = stored(verify(grams, leaders.distinct(), percent))
     parts = connected_components(links)
     # What shares a shingle but lies in different components is compared too,
     # unless one of the two is the smallest of its list and was compared above.
     placed = (postings.join(parts.withColumnRenamed("id", "rep"), "rep", "left")
               .withColumn("component", F.coalesce("component", "rep")))
-    mixed = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = (placed.where("rep != first").groupBy("gram")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("gram"))
-    open_ = shared(placed.where("rep != first").join(mixed, "gram")
-                   .select("gram", "rep", "n", "component"))
-    other = open_.select("gram", *(F.col(c).alias(f"{c}2") for c in ("rep", "n", "component")))
-    pairs = (open_.join(other, "gram")
+    left = stored(placed.where("rep != first").join(mixed, "gram")
+                  .select("gram", "rep", "n", "component"))
+    other = left.select("gram", *(F.col(c).alias(f"{c}2") for c in ("rep", "n", "component")))
+    pairs = (left.join(other, "gram")
              .where((F.col("rep") < F.col("rep2")) & (F.col("component") != F.col("component2"))
                     & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")))
              .select(F.col("rep").alias("a"), F.col("rep2").alias("b")).distinct())
-    more = shared(verify(docs, pairs, percent, number))
-    parts = connected_components(links.unionByName(more))
+    more = stored(verify(grams, pairs, percent))
+    if not more.isEmpty():
+        parts = connected_components(links.unionByName(more))
     reps = unique.select(*(F.col(c).alias(f"_{c}") for c in alike), "rep")
     return (sets.select("doc_id", *alike)
             .join(reps, [F.col(c) == F.col(f"_{c}") for c in alike], "left")
@@ -133,34 +136,75 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     F.coalesce("component", "rep", "doc_id").alias("component_id")))
 
 
-def verify(docs: DataFrame, pairs: DataFrame, percent: int, number: str) -> DataFrame:
+def shared_shingles(sets: DataFrame, unique: DataFrame) -> DataFrame:
+    """Prefix shingles that two documents hold: ``gram``, ``rep`` and the size
+    ``n`` of the representative's set.
+
+    The prefixes are read twice but never shuffled shingle by shingle: hashes
+    meet in packed rows, and each block of documents learns which of its own
+    occur elsewhere."""
+    size = sets.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
+    sets = sets.where("doc_id is not null").select("doc_id", "n_shingles", "prefix", block.alias("block"))
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefixes = batch["prefix"].to_pylist()
+            hashes = np.frombuffer(b"".join(prefixes), np.uint64)
+            owner = np.repeat(batch["block"].to_numpy(), [len(x) // 8 for x in prefixes])
+            yield pa.RecordBatch.from_pydict(pack_occurrences(hashes, owner, blocks), schema=pa.schema(
+                [("key", pa.int64()), ("hashes", pa.binary()), ("blocks", pa.binary())]))
+
+    def postings(rows: pa.Table, known: pa.Table) -> pa.Table:
+        confirmed = np.unique(unpack(known["hashes"], np.uint64)).view(np.int64)
+        reps = np.unique(unpack(known["reps"], np.int64))
+        rows = rows.filter(pa.array(np.isin(rows["doc_id"].to_numpy(), reps)))
+        grams = unpack(rows["prefix"], np.int64)
+        counts = [len(x) // 8 for x in rows["prefix"].to_pylist()]
+        hit = np.isin(grams, confirmed)
+        return pa.table({"gram": grams[hit], "rep": np.repeat(rows["doc_id"].to_numpy(), counts)[hit],
+                         "n": np.repeat(rows["n_shingles"].to_numpy(), counts)[hit]})
+
+    confirmed = (sets.select("block", "prefix").mapInArrow(occurrences, PACKED)
+                 .groupBy("key").applyInArrow(confirm, "block int, hashes binary"))
+    chosen = unique.select(F.pmod(F.xxhash64("rep"), F.lit(blocks)).cast("int").alias("block"),
+                           F.lit(None).cast("binary").alias("hashes"), "rep")
+    known = (confirmed.withColumn("rep", F.lit(None).cast("bigint")).unionByName(chosen))
+
+    def gathered(rows: pa.Table, side: pa.Table) -> pa.Table:
+        hashes, reps = side["hashes"].drop_null(), side["rep"].drop_null()
+        return postings(rows, pa.table({"hashes": [b"".join(hashes.to_pylist())],
+                                        "reps": [reps.to_numpy().astype(np.int64).tobytes()]}))
+
+    return (sets.groupBy("block").cogroup(known.groupBy("block"))
+            .applyInArrow(gathered, "gram bigint, rep bigint, n bigint"))
+
+
+def verify(grams: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose sets are similar enough.
 
     Each ``a`` probes a trie of its partners' sets; partners of one ``a`` are
     dealt to several tries if they are many."""
-    pairs = shared(pairs)
+    pairs = stored(pairs)
     sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("trees"))
-    dealt = shared(pairs.join(sizes, "a")
+    dealt = stored(pairs.join(sizes, "a")
                    .withColumn("tree", F.pmod(F.xxhash64("b"), F.col("trees")).cast("int")))
     roles = (dealt.select(F.col("b").alias("doc_id"), "a", "tree")
              .unionByName(dealt.select(F.col("a").alias("doc_id"), "a", "tree").distinct()))
-    wanted = roles.select("doc_id").distinct()
-    sets = map_texts(docs.join(wanted, "doc_id", "left_semi"),
-                     lambda part: {"grams": lists(shingle_sets(part))}, "grams array<bigint>",
-                     limit=SLICE_BYTES)
 
     def probe(group: pa.Table) -> dict | None:
         a = group["a"][0].as_py()
         ids = group["doc_id"].to_numpy()
-        grams = [np.asarray(x.values) for x in group["grams"]]
+        sets = [np.frombuffer(x, np.int64) for x in group["grams"].to_pylist()]
         others = np.flatnonzero(ids != a)
         mine = np.flatnonzero(ids == a)
         if not len(others) or not len(mine):
             return None
-        found = PrefixTree([grams[i] for i in others]).similar(grams[mine[0]], percent)
+        found = PrefixTree([sets[i] for i in others]).similar(sets[mine[0]], percent)
         return {"a": [a] * len(found), "b": ids[others[found]]} if found else None
 
-    return map_groups(roles.join(sets, "doc_id"), ["a", "tree"], probe, f"a {number}, b {number}")
+    return map_groups(roles.join(grams, "doc_id"), ["a", "tree"], probe, "a bigint, b bigint")
 
 
 def document_duplicates(spark, tables_dir: str) -> DataFrame:

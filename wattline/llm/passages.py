@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.packing import PACKED, confirm, pack, pack_occurrences, unpack
 from wattline.llm.texts import explode_texts
 from wattline.llm.words import TextSlice, Words, find_words, text_slices, window_hashes
 
@@ -68,51 +69,12 @@ def representatives(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts, least[starts]
 
 
-def pack(keys: np.ndarray, *columns: np.ndarray) -> list:
-    """Distinct keys, and per column the values of each key as bytes."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else keys
-    bounds = [*cuts.tolist(), len(keys)]
-    return [keys[cuts], *([column[order][a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                          for column in columns)]
-
-
-def unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
 def phrase_rows(part: TextSlice, blocks: pa.Array, buckets: int) -> dict:
-    """The phrases that represent windows, with the blocks that hold them.
-
-    Those seen twice in the slice are confirmed and go straight to their blocks
-    (keys below zero); one entry still tells the others' bucket."""
+    """The phrases that represent windows, with the blocks that hold them."""
     words = find_words(part)
     starts, hashes = representatives(words)
     owner = np.searchsorted(words.first, starts, "right") - 1
-    block = blocks.to_numpy()[owner].astype(np.int32)
-    _, first, which, seen = np.unique(hashes, return_index=True, return_inverse=True,
-                                      return_counts=True)
-    twice = seen[which] > 1
-    told = np.where(seen > 1, -1, block[first]).astype(np.int32)
-    sent = pack((hashes[first] % np.uint64(buckets)).astype(np.int64), hashes[first], told)
-    direct = pack(-1 - block[twice].astype(np.int64), hashes[twice], block[twice])
-    return {name: [*a, *b] for name, a, b in zip(("key", "hashes", "blocks"), sent, direct)}
-
-
-def confirm(rows: pa.Table) -> pa.Table:
-    """Phrases of one bucket that occur in two places, packed by block."""
-    hashes, blocks = unpack(rows["hashes"], np.uint64), unpack(rows["blocks"], np.int32)
-    if rows["key"][0].as_py() >= 0:
-        order = np.argsort(hashes, kind="stable")
-        hashes, blocks = hashes[order], blocks[order]
-        same = hashes[1:] == hashes[:-1]
-        group = np.concatenate([[0], np.cumsum(~same)])
-        known = (np.bincount(group) > 1) | (np.bincount(group, blocks < 0) > 0)
-        keep = known[group] & (blocks >= 0)
-        hashes, blocks = hashes[keep], blocks[keep]
-    return pa.table(dict(zip(("block", "hashes"), pack(blocks, hashes))),
-                    schema=pa.schema([("block", pa.int32()), ("hashes", pa.binary())]))
+    return pack_occurrences(hashes, blocks.to_numpy()[owner], buckets)
 
 
 def phrase_automaton(parts: list[tuple[TextSlice, Words]], confirmed: np.ndarray):
@@ -273,7 +235,7 @@ def deduplicate_passages(docs: DataFrame) -> DataFrame:
     blocks, buckets = size // BLOCK_BYTES + 1, size // BUCKET_BYTES + 1
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
     confirmed = (explode_texts(docs, lambda part, keys: phrase_rows(part, keys, buckets),
-                               "key bigint, hashes binary, blocks binary", key="block")
+                               PACKED, key="block")
                  .groupBy("key").applyInArrow(confirm, "block int, hashes binary"))
     dealt = docs.groupBy("block")
     places = (dealt.cogroup(confirmed.groupBy("block"))
