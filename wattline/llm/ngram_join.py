@@ -101,31 +101,30 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     alike = ["n_shingles", "sum1", "sum2"]
     unique = stored(sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("rep")))
     postings = stored(shared_shingles(sets, unique))
-    first = postings.groupBy("gram").agg(F.min("rep").alias("first"), F.max("rep").alias("last"))
-    postings = stored(postings.join(first.where("first < last").select("gram", "first"), "gram"))
+    first = (postings.groupBy("gram").agg(F.min(F.struct("rep", "n")).alias("first"),
+                                          F.max("rep").alias("last"))
+             .where("first.rep < last"))
+    postings = stored(postings.join(first.select("gram", F.col("first.rep").alias("rep2"),
+                                                 F.col("first.n").alias("n2")), "gram"))
     grams = stored(map_texts(docs.join(postings.select(F.col("rep").alias("doc_id")).distinct(),
                                        "doc_id", "left_semi"),
                              lambda part: {"grams": [x.tobytes() for x in shingle_sets(part)]},
                              "grams binary"))
 
-    leaders = postings.where("rep != first").select(F.col("first").alias("a"), F.col("rep").alias("b"))
-    links = stored(verify(grams, leaders.distinct(), percent))
+    # The smallest document of a list stands in for it, so it may share some
+    # shingles of a pair only; half of the needed number is enough to try.
+    leaders = alike_pairs(postings.where("rep != rep2"), percent, needed=0.5)
+    links = stored(verify(grams, leaders, percent))
     parts = connected_components(links)
-    # What shares a shingle but lies in different components is compared too,
-    # unless one of the two is the smallest of its list and was compared above.
-    placed = (postings.join(parts.withColumnRenamed("id", "rep"), "rep", "left")
+    # What shares a shingle but lies in different components is compared too.
+    placed = (postings.select("gram", "rep", "n").join(parts.withColumnRenamed("id", "rep"), "rep", "left")
               .withColumn("component", F.coalesce("component", "rep")))
-    mixed = (placed.where("rep != first").groupBy("gram")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("gram"))
-    left = stored(placed.where("rep != first").join(mixed, "gram")
-                  .select("gram", "rep", "n", "component"))
+    left = stored(placed.join(mixed, "gram"))
     other = left.select("gram", *(F.col(c).alias(f"{c}2") for c in ("rep", "n", "component")))
-    pairs = (left.join(other, "gram")
-             .where((F.col("rep") < F.col("rep2")) & (F.col("component") != F.col("component2"))
-                    & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")))
-             .select(F.col("rep").alias("a"), F.col("rep2").alias("b")).distinct())
-    more = stored(verify(grams, pairs, percent))
+    open_pairs = left.join(other, "gram").where("rep > rep2 and component != component2")
+    more = stored(verify(grams, alike_pairs(open_pairs, percent), percent))
     if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
     reps = unique.select(*(F.col(c).alias(f"_{c}") for c in alike), "rep")
@@ -136,6 +135,21 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     F.coalesce("component", "rep", "doc_id").alias("component_id")))
 
 
+def alike_pairs(meetings: DataFrame, percent: int, needed: float = 1.0) -> DataFrame:
+    """Pairs (``a`` < ``b``) that meet often enough to be similar.
+
+    Sets whose overlap must be at least ``o`` miss at most ``size - o`` elements
+    of each other.  As prefixes are one element longer than the least overlap
+    with an equally large set leaves over, they share at least
+    ``o - ceil(percent * larger size / 100) + 1`` shingles."""
+    small, large = F.least("n", "n2"), F.greatest("n", "n2")
+    overlap = F.ceil(percent * (F.col("n") + F.col("n2")) / (100 + percent))
+    least = overlap - F.ceil(percent * large / 100) + 1
+    return (meetings.where(100 * small >= percent * large)
+            .groupBy(F.col("rep2").alias("a"), F.col("rep").alias("b"), least.alias("least")).count()
+            .where(F.col("count") >= needed * F.col("least")).select("a", "b"))
+
+
 def shared_shingles(sets: DataFrame, unique: DataFrame) -> DataFrame:
     """Prefix shingles that two documents hold: ``gram``, ``rep`` and the size
     ``n`` of the representative's set.
