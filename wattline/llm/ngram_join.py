@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.components import connected_components, map_groups
@@ -101,30 +101,37 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     alike = ["n_shingles", "sum1", "sum2"]
     unique = stored(sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("rep")))
     postings = stored(shared_shingles(sets, unique))
-    first = (postings.groupBy("gram").agg(F.min(F.struct("rep", "n")).alias("first"),
-                                          F.max("rep").alias("last"))
-             .where("first.rep < last"))
-    postings = stored(postings.join(first.select("gram", F.col("first.rep").alias("rep2"),
-                                                 F.col("first.n").alias("n2")), "gram"))
+    first = (postings.groupBy("gram").agg(F.min("rep").alias("first"), F.max("rep").alias("last"),
+                                          F.count("*").alias("held_by"))
+             .where("first < last").select("gram", "held_by"))
+    # Rank of each shingle in its document's prefix, rarest first.  Shingles of
+    # one document only are not in the table and come before all others.
+    own = Window.partitionBy("rep")
+    length = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
+    postings = stored(postings.join(first, "gram")
+                      .withColumn("rank", F.row_number().over(own.orderBy("held_by", "gram"))
+                                  + length - F.count("*").over(own))
+                      .select("gram", "rep", "n", "rank"))
     grams = stored(map_texts(docs.join(postings.select(F.col("rep").alias("doc_id")).distinct(),
                                        "doc_id", "left_semi"),
                              lambda part: {"grams": [x.tobytes() for x in shingle_sets(part)]},
                              "grams binary"))
 
-    # The smallest document of a list stands in for it, so it may share some
-    # shingles of a pair only; half of the needed number is enough to try.
-    leaders = alike_pairs(postings.where("rep != rep2"), percent, needed=0.5)
+    first = (postings.groupBy("gram").agg(F.min(F.struct("rep", "n", "rank")).alias("first"))
+             .select("gram", *(F.col(f"first.{c}").alias(f"{c}2") for c in ("rep", "n", "rank"))))
+    leaders = stored(alike_pairs(postings.join(first, "gram").where("rep > rep2"), percent))
     links = stored(verify(grams, leaders, percent))
     parts = connected_components(links)
     # What shares a shingle but lies in different components is compared too.
-    placed = (postings.select("gram", "rep", "n").join(parts.withColumnRenamed("id", "rep"), "rep", "left")
+    placed = (postings.join(parts.withColumnRenamed("id", "rep"), "rep", "left")
               .withColumn("component", F.coalesce("component", "rep")))
     mixed = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("gram"))
     left = stored(placed.join(mixed, "gram"))
-    other = left.select("gram", *(F.col(c).alias(f"{c}2") for c in ("rep", "n", "component")))
-    open_pairs = left.join(other, "gram").where("rep > rep2 and component != component2")
-    more = stored(verify(grams, alike_pairs(open_pairs, percent), percent))
+    other = left.select("gram", *(F.col(c).alias(f"{c}2") for c in ("rep", "n", "rank", "component")))
+    open_pairs = alike_pairs(left.join(other, "gram").where("rep > rep2 and component != component2"),
+                             percent).join(leaders, ["a", "b"], "left_anti")
+    more = stored(verify(grams, open_pairs, percent))
     if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
     reps = unique.select(*(F.col(c).alias(f"_{c}") for c in alike), "rep")
@@ -135,19 +142,23 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     F.coalesce("component", "rep", "doc_id").alias("component_id")))
 
 
-def alike_pairs(meetings: DataFrame, percent: int, needed: float = 1.0) -> DataFrame:
-    """Pairs (``a`` < ``b``) that meet often enough to be similar.
+def alike_pairs(meetings: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) that can be similar, from the shingles at
+    which two documents meet and the ``rank`` of each shingle in both.
 
-    Sets whose overlap must be at least ``o`` miss at most ``size - o`` elements
-    of each other.  As prefixes are one element longer than the least overlap
-    with an equally large set leaves over, they share at least
-    ``o - ceil(percent * larger size / 100) + 1`` shingles."""
+    Sets of ``n`` and ``n2`` shingles are similar if they share at least
+    ``overlap``.  Their prefixes then share all but a few of a known number, so
+    the rarest shared one has at most a known rank in each."""
     small, large = F.least("n", "n2"), F.greatest("n", "n2")
     overlap = F.ceil(percent * (F.col("n") + F.col("n2")) / (100 + percent))
-    least = overlap - F.ceil(percent * large / 100) + 1
-    return (meetings.where(100 * small >= percent * large)
-            .groupBy(F.col("rep2").alias("a"), F.col("rep").alias("b"), least.alias("least")).count()
-            .where(F.col("count") >= needed * F.col("least")).select("a", "b"))
+    spare = F.ceil(percent * large / 100) + 1 - overlap
+
+    def most(size: str):
+        return F.col(size) - F.ceil(percent * F.col(size) / 100) + spare
+
+    return (meetings.where((100 * small >= percent * large) & (F.col("rank") <= most("n"))
+                           & (F.col("rank2") <= most("n2")))
+            .select(F.col("rep2").alias("a"), F.col("rep").alias("b")).distinct())
 
 
 def shared_shingles(sets: DataFrame, unique: DataFrame) -> DataFrame:
