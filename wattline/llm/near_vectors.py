@@ -86,7 +86,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, pivots: int = PIVOTS,
               if len(sample) else np.zeros((0, 0)))
     count = min(nearest, len(points))
     share = min(SHARED, count)
-    picks = np.array(list(combinations(range(count), share))).reshape(-1, share)
+    picks = list(combinations(range(count), share))
+    picks = np.array(picks, np.int64).reshape(len(picks), share)
 
     def describe(batches):
         for batch in batches:

@@ -112,15 +112,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                       .withColumn("rank", F.row_number().over(own.orderBy("held_by", "gram"))
                                   + length - F.count("*").over(own))
                       .select("gram", "rep", "n", "rank"))
-    grams = stored(map_texts(docs.join(postings.select(F.col("rep").alias("doc_id")).distinct(),
-                                       "doc_id", "left_semi"),
-                             lambda part: {"grams": [x.tobytes() for x in shingle_sets(part)]},
-                             "grams binary"))
-
     first = (postings.groupBy("gram").agg(F.min(F.struct("rep", "n", "rank")).alias("first"))
              .select("gram", *(F.col(f"first.{c}").alias(f"{c}2") for c in ("rep", "n", "rank"))))
     leaders = stored(alike_pairs(postings.join(first, "gram").where("rep > rep2"), percent))
-    links = stored(verify(grams, leaders, percent))
+    links = stored(verify(docs, leaders, percent))
     parts = connected_components(links)
     # What shares a shingle but lies in different components is compared too.
     placed = (postings.join(parts.withColumnRenamed("id", "rep"), "rep", "left")
@@ -131,7 +126,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     other = left.select("gram", *(F.col(c).alias(f"{c}2") for c in ("rep", "n", "rank", "component")))
     open_pairs = alike_pairs(left.join(other, "gram").where("rep > rep2 and component != component2"),
                              percent).join(leaders, ["a", "b"], "left_anti")
-    more = stored(verify(grams, open_pairs, percent))
+    more = stored(verify(docs, open_pairs, percent))
     if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
     reps = unique.select(*(F.col(c).alias(f"_{c}") for c in alike), "rep")
@@ -206,7 +201,7 @@ def shared_shingles(sets: DataFrame, unique: DataFrame) -> DataFrame:
             .applyInArrow(gathered, "gram bigint, rep bigint, n bigint"))
 
 
-def verify(grams: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def verify(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose sets are similar enough.
 
     Each ``a`` probes a trie of its partners' sets; partners of one ``a`` are
@@ -217,6 +212,8 @@ def verify(grams: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                    .withColumn("tree", F.pmod(F.xxhash64("b"), F.col("trees")).cast("int")))
     roles = (dealt.select(F.col("b").alias("doc_id"), "a", "tree")
              .unionByName(dealt.select(F.col("a").alias("doc_id"), "a", "tree").distinct()))
+    grams = map_texts(docs.join(roles.select("doc_id").distinct(), "doc_id", "left_semi"),
+                      lambda part: {"grams": [x.tobytes() for x in shingle_sets(part)]}, "grams binary")
 
     def probe(group: pa.Table) -> dict | None:
         a = group["a"][0].as_py()
