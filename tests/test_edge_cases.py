@@ -188,20 +188,27 @@ def test_with_calendar_parts(spark):
         ("December", "Winter", 1, 0)
 
 
-def test_approx_quantiles_stay_within_the_rank_bound(spark):
-    import random
-    rnd = random.Random(11)
+@pytest.mark.parametrize("n", [1, 2, 43, 1000, 120_000])
+def test_quantiles_at_any_size(spark, n):
+    import numpy as np
     # Made-up daily means: a skewed spread with repeated values.
-    values = [round(rnd.lognormvariate(1.5, 0.8), 3) for _ in range(5000)]
-    df = spark.createDataFrame([(v,) for v in values], "d double")
-    (q33, q66), n = households.approx_quantiles(df, "d", [0.33, 0.66])
-    s = sorted(values)
-
-    def exact(p):
-        h = p * (n - 1)
-        k = math.floor(h)
-        return s[k] + (h - k) * (s[min(k + 1, n - 1)] - s[k])
+    values = np.round(np.random.default_rng(n).lognormal(1.5, 0.8, n), 3)
+    df = spark.range(n).select(F.get(F.lit(values.tolist()), F.col("id").cast("int")).alias("d")) \
+        if n <= 1000 else spark.createDataFrame([(float(v),) for v in values], "d double")
+    exact, count = households.exact_quantiles(df, "d", [0.33, 0.66])
+    near, _ = households.approx_quantiles(df, "d", [0.33, 0.66])
+    assert count == n
+    for p, e, a in zip([0.33, 0.66], exact, near):
+        assert math.isclose(e, np.quantile(values, p), rel_tol=1e-12)
+        assert np.quantile(values, p - 0.01) - 1e-12 <= a <= np.quantile(values, p + 0.01) + 1e-12
+
+
+def test_small_household_counts_are_exact(spark):
+    # Made-up ids: 3,000 dates with ten households each.
+    r = (spark.range(30_000).select(
+        F.concat(F.lit("H"), F.col("id")).alias("lcl_id"), F.lit(1.0).alias("kwh"),
+        F.expr("timestamp_ntz'2000-01-01 00:00:00' + make_interval(0, 0, 0, cast(id div 10 as int))")
+        .alias("reading_datetime")))
+    found = households.approx_daily_household_count(r).select("household_count_approx").distinct().collect()
+    assert [x[0] for x in found] == [10]
 
-    assert n == 5000
-    assert exact(0.32) <= q33 <= exact(0.34)
-    assert exact(0.65) <= q66 <= exact(0.67)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.numeric import UNITS_PER_KWH, mean_units, units_to_kwh
 from wattline.operators.usage import household_day, usable_readings
+from wattline.session import checkpoint_dir
 from wattline.functions.calendar import is_weekend
 
 # Tier labels of the fixed-threshold and the quantile definitions.
@@ -71,106 +72,62 @@ def household_daily_means(r: DataFrame, hd: DataFrame | None = None) -> DataFram
 
 # --- quantiles ---------------------------------------------------------------
 
-def _interpolate(sorted_counts: DataFrame, below: float, targets: list[int]) -> dict:
-    """Values at 0-based ranks ``targets`` from (v, c) rows sorted by v whose
-    first rank is ``below``."""
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = sorted_counts.withColumn("end", F.sum("c").over(w) + F.lit(below))
-    # The first value whose cumulative count passes the rank holds that rank.
-    conds = [F.min(F.when(F.col("end") > F.lit(t), F.col("v"))).alias(f"r{i}")
-             for i, t in enumerate(targets)]
-    row = ranked.agg(*conds).first()
-    return {t: row[f"r{i}"] for i, t in enumerate(targets)}
+def _ranks(probs: list[float], n: int) -> list[tuple[float, int, int]]:
+    """Position ``p(n-1)`` of each quantile and the 0-based ranks beside it."""
+    return [(p * (n - 1), math.floor(p * (n - 1)), min(math.floor(p * (n - 1)) + 1, n - 1))
+            for p in probs]
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float],
-                    accuracy: int = 10000) -> tuple[list[float | None], int]:
+def exact_quantiles(df: DataFrame, column: str, probs: list[float]
+                    ) -> tuple[list[float | None], int]:
     """Exact linearly interpolated quantiles (``v[k] + (h-k)(v[k+1]-v[k])``,
     ``h = p(n-1)``) of a column, and the count n.
 
-    The values are never gathered into one task.  A first pass takes the
-    count and an approximate sketch; the sketch brackets each target rank
-    (verified by exact counts below and within the bracket, with the whole
-    range as a fallback); only the distinct values inside the brackets are
-    then ranked, with their multiplicities, which is a small set.
+    The values are never gathered into one task: equal ones are counted, the
+    counts are dealt out by value range, and only the ranges that hold a wanted
+    rank are ranked, each by itself.
     """
-    # Kept for the few passes below; recomputed from lineage if an executor
-    # holding it is lost.
-    values = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull()).cache()
-    try:
-        return _exact_quantiles(values, probs, accuracy)
-    finally:
-        values.unpersist()
-
-
-def _exact_quantiles(values: DataFrame, probs: list[float],
-                     accuracy: int) -> tuple[list[float | None], int]:
-    slack = 4.0 / accuracy
-    edges = sorted({min(1.0, max(0.0, p + s)) for p in probs for s in (-slack, slack)})
-    head = values.agg(F.count(F.lit(1)).alias("n"),
-                      F.percentile_approx("v", edges, accuracy).alias("a")).first()
-    n = int(head["n"])
+    spark = df.sparkSession
+    counted = (df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull())
+                 .groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+                 .repartitionByRange("v").withColumn("part", F.spark_partition_id()))
+    checkpoint_dir(spark)
+    counted = counted.checkpoint()
+    # One row per range, in the order of the values.
+    sizes = counted.groupBy("part").agg(F.sum("c").alias("c")).orderBy("part").collect()
+    n = sum(r["c"] for r in sizes)
     if n == 0:
         return [None] * len(probs), 0
-    approx = dict(zip(edges, head["a"]))
-    ranks = []
-    for p in probs:
-        h = p * (n - 1)
-        k = int(math.floor(h))
-        ranks.append((h, k, min(k + 1, n - 1)))
-    lo = [approx[min(1.0, max(0.0, p - slack))] for p in probs]
-    hi = [approx[min(1.0, max(0.0, p + slack))] for p in probs]
-    below = [0] * len(probs)
-    if n <= 2 * accuracy:
-        lo = [-math.inf] * len(probs)
-        hi = [math.inf] * len(probs)
-    else:
-        checks = values.agg(*[F.count_if(F.col("v") < F.lit(lo[i])).alias(f"b{i}")
-                              for i in range(len(probs))],
-                            *[F.count_if(F.col("v") <= F.lit(hi[i])).alias(f"e{i}")
-                              for i in range(len(probs))]).first()
-        for i, (_, k, k1) in enumerate(ranks):
-            if checks[f"b{i}"] <= k and checks[f"e{i}"] >= k1 + 1:
-                below[i] = checks[f"b{i}"]
-            else:
-                lo[i], hi[i] = -math.inf, math.inf
-    # One ranking pass per distinct bracket (a single pass when the values
-    # are few enough to rank them all).
-    at_rank: dict = {}
-    brackets: dict = {}
-    for i, (_, k, k1) in enumerate(ranks):
-        brackets.setdefault((lo[i], hi[i], below[i]), set()).update((k, k1))
-    for (low, high, first), targets in brackets.items():
-        in_bracket = values.filter((F.col("v") >= F.lit(low)) & (F.col("v") <= F.lit(high)))
-        counted = in_bracket.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-        found = _interpolate(counted, first, sorted(targets))
-        for t in targets:
-            at_rank[(low, high, t)] = found[t]
-    out = []
-    for i, (h, k, k1) in enumerate(ranks):
-        vk, vk1 = at_rank[(lo[i], hi[i], k)], at_rank[(lo[i], hi[i], k1)]
-        out.append(vk + (h - k) * (vk1 - vk) if h != k else vk)
-    return out, n
+    ranks = _ranks(probs, n)
+    wanted = sorted({k for _, *pair in ranks for k in pair})
+    places, below = [], 0
+    for r in sizes:
+        places += [(r["part"], k - below, k) for k in wanted if below <= k < below + r["c"]]
+        below += r["c"]
+    inside = Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counted.filter(F.col("part").isin(sorted({part for part, _, _ in places})))
+                     .withColumn("end", F.sum("c").over(inside)))
+    # The first value whose running count passes a rank holds that rank.
+    row = ranked.agg(*[F.min(F.when((F.col("part") == part) & (F.col("end") > local), F.col("v")))
+                       .alias(f"r{k}") for part, local, k in places]).first()
+    return [row[f"r{k}"] + (h - k) * (row[f"r{k1}"] - row[f"r{k}"]) for h, k, k1 in ranks], n
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: list[float],
-                     rank_error: float = 0.01) -> tuple[list[float | None], int]:
-    """Quantiles within ``rank_error`` (a fraction of n) in rank, one pass.
+                     accuracy: int = 10000) -> tuple[list[float | None], int]:
+    """Quantiles from a sketch whose rank error is one part in ``accuracy``.
 
-    A sketch with ten times the requested precision is used; when there are
-    too few values for the sketch's rank error to stay inside the bound, the
-    exact quantiles are returned instead (they are cheap at that size).
-    """
-    accuracy = int(math.ceil(10.0 / rank_error))
+    The sketch is asked for the middle of the two ranks beside each quantile,
+    and the values are interpolated as the exact ones are."""
     values = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull())
-    head = values.agg(F.count(F.lit(1)).alias("n"),
-                      F.percentile_approx("v", list(probs), accuracy).alias("a")).first()
-    n = int(head["n"])
+    n = values.count()
     if n == 0:
         return [None] * len(probs), 0
-    if n * (rank_error - 1.0 / accuracy) < 3.0 or n < 1000:
-        return exact_quantiles(df, column, probs)
-    return list(head["a"]), n
+    ranks = _ranks(probs, n)
+    asked = [min(1.0, (k + half) / n) for _, k, _ in ranks for half in (0.5, 1.5)]
+    found = values.agg(F.percentile_approx("v", asked, accuracy)).first()[0]
+    return [low + (h - k) * (high - low)
+            for (h, k, _), low, high in zip(ranks, found[::2], found[1::2])], n
 
 
 def tier_cutpoints(r: DataFrame, probs=(0.33, 0.66), hd: DataFrame | None = None,
@@ -206,12 +163,14 @@ def household_hourly_profile(r: DataFrame) -> DataFrame:
                      F.col("reading_count").cast("long").alias("reading_count")))
 
 
-def approx_daily_household_count(r: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Readings per date (exact) and distinct households per date from a
-    HyperLogLog sketch, combined map-side with no (date, household) shuffle."""
+def approx_daily_household_count(r: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Readings per date (exact) and distinct households per date from a theta
+    sketch, combined map-side with no (date, household) shuffle.  Counts up to
+    ``2 ** lg_entries`` are exact, larger ones within about one percent."""
     u = usable_readings(r)
     return (u.groupBy("reading_date")
              .agg(F.count(F.lit(1)).alias("reading_count"),
-                  F.approx_count_distinct("lcl_id", rsd).alias("household_count_approx"))
+                  F.theta_sketch_estimate(F.theta_sketch_agg("lcl_id", F.lit(lg_entries)))
+                  .alias("household_count_approx"))
              .select("reading_date", F.col("reading_count").cast("long"),
                      F.col("household_count_approx").cast("long")))

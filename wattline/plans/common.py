@@ -67,7 +67,8 @@ def read_analytics(spark: SparkSession, name: str, warehouse: str | None = None,
 
 def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None = None,
           mode: str = "upsert", tables_dir: str | None = None) -> DataFrame:
-    """Store ``df`` as the new version of an analytics table; return it read back.
+    """Store ``df`` as the new version of an analytics table; return the rows
+    of ``df`` read back.
 
     ``mode="upsert"`` keeps stored rows whose key the new rows lack;
     ``mode="replace"`` truncates and reloads the table.  Month-partitioned
@@ -77,7 +78,12 @@ def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None =
     schema = schemas.ANALYTICS_TABLES[name]
     path = table_dir(spark, name, warehouse, tables_dir)
     df = schemas.conform(df, schema)
+    new_keys = None
     if mode == "upsert" and layout["keys"] and current_version_path(spark, path):
+        # The new rows are read by the merge and for the result; computing them
+        # once saves another pass over the readings.
+        df = shared(df)
+        new_keys = df.select(*layout["keys"])
         df = merge_replacing(read_table(spark, path, schema), df, layout["keys"])
     partition_by = None
     if layout["month_of"]:
@@ -92,7 +98,8 @@ def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None =
                               layout=layout["layout"])
     finally:
         df.unpersist()
-    return schemas.conform(spark.read.parquet(written), schema)
+    stored = schemas.conform(spark.read.parquet(written), schema)
+    return stored if new_keys is None else stored.join(new_keys, layout["keys"], "left_semi")
 
 
 def shared(df: DataFrame) -> DataFrame:
