@@ -6,7 +6,6 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,8 @@ TABLE_LAYOUT = {
     "household_energy_summary": dict(keys=["lcl_id"], month_of=None, sort_by=["lcl_id"],
                                      layout="local"),
     "energy_anomalies": dict(keys=None, month_of="reading_datetime",
-                             sort_by=["lcl_id", "reading_datetime"], layout="range"),
+                             sort_by=["lcl_id", "reading_datetime"], layout="range",
+                             computed=True),
     "energy_forecast": dict(keys=["forecast_date", "model_name"], month_of=None,
                             sort_by=["forecast_date"], layout="small"),
 }
@@ -89,15 +89,13 @@ def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None =
     if layout["month_of"]:
         df = df.withColumn("month_key", month_key(F.col(layout["month_of"])))
         partition_by = ["month_key"]
-    if layout["layout"] == "range":
-        # Range partitioning samples its input before the write; keeping
-        # the rows means the plan above runs once, not twice.
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = write_table(df, path, partition_by=partition_by, sort_by=layout["sort_by"],
-                              layout=layout["layout"])
-    finally:
-        df.unpersist()
+    if layout.get("computed"):
+        # Range partitioning samples its input before the write; storing the
+        # rows means the plan above runs once, not twice.  Plain copies of a
+        # table are read again instead: sampling needs their sort columns only.
+        df = shared(df)
+    written = write_table(df, path, partition_by=partition_by, sort_by=layout["sort_by"],
+                          layout=layout["layout"])
     stored = schemas.conform(spark.read.parquet(written), schema)
     return stored if new_keys is None else stored.join(new_keys, layout["keys"], "left_semi")
 

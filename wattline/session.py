@@ -45,13 +45,16 @@ def build_session(master: str | None = None, app_name: str = "wattline",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as the cluster names it.
 
-    The value comes from ``spark.checkpoint.dir``.  Only when the session has
-    none (a local run or a test) is a folder under the warehouse used.
+    The value comes from ``spark.checkpoint.dir``.  A local run may do without:
+    then a folder under the warehouse is used.  On a cluster, where executors
+    would not share such a folder, a missing setting is a ValueError.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = os.path.join(warehouse_dir(spark), "_checkpoints")
     spark.sparkContext.setCheckpointDir(configured)
     return configured
