@@ -19,7 +19,7 @@ from wattline.llm.texts import bounded_sample, map_texts
 from wattline.llm.words import ASCII_LOWER, NOT_LETTER, TextSlice, find_words
 
 BUCKETS = 1 << 20
-MAX_POSITIVES = 10_000
+MAX_POSITIVES = 5_000
 MAX_UNLABELLED = 20_000
 MAX_WORDS = 256
 
