@@ -7,7 +7,7 @@ import os
 import duckdb
 
 SOURCE_TABLES = ["meter_readings", "csv_lines", "meter_messages", "forecast_store",
-                 "daily_store"]
+                 "daily_store", "weather", "household_sites"]
 
 
 def duck(tables_dir):

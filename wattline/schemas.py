@@ -64,6 +64,10 @@ KPI = _schema(("total_readings", LONG), ("total_households", LONG),
               ("total_consumption_kwh", DBL), ("avg_consumption_kwh", DBL),
               ("min_reading_date", NTZ), ("max_reading_date", NTZ), ("total_anomalies", LONG))
 
+# Daily outdoor temperature per region, and the region of each household.
+WEATHER = _schema(("region", STR), ("weather_date", DATE), ("mean_temp_c", DBL))
+HOUSEHOLD_SITES = _schema(("lcl_id", STR), ("region", STR))
+
 # Schemas of the source tables by file name.
 SOURCE_TABLES = {
     "meter_readings": RAW_READINGS,
@@ -71,6 +75,8 @@ SOURCE_TABLES = {
     "meter_messages": MESSAGE_ENVELOPE,
     "forecast_store": FORECAST,
     "daily_store": DAILY,
+    "weather": WEATHER,
+    "household_sites": HOUSEHOLD_SITES,
 }
 
 # The seven analytics tables, their schemas and the stored name of each.
