@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -50,13 +49,9 @@ def readings_table_write(spark: SparkSession, tables_dir: str,
     schema, partitioned by month_key and sorted by household and time within
     each partition; returns the stored table read back."""
     r = schemas.conform(read_readings(spark, tables_dir), schemas.RAW_READINGS)
-    rows = r.withColumn("month_key", month_key("reading_datetime")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        path = write_table(rows, table_dir(spark, "raw_smart_meter_events", warehouse, tables_dir),
-                           partition_by=["month_key"], sort_by=["lcl_id", "reading_datetime"])
-    finally:
-        rows.unpersist()
+    path = write_table(r.withColumn("month_key", month_key("reading_datetime")),
+                       table_dir(spark, "raw_smart_meter_events", warehouse, tables_dir),
+                       partition_by=["month_key"], sort_by=["lcl_id", "reading_datetime"])
     return spark.read.schema(RAW_WITH_MONTH).parquet(path).select(
         *[f.name for f in RAW_WITH_MONTH.fields])
 

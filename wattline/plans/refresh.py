@@ -19,7 +19,7 @@ from wattline.operators import forecast as fc
 from wattline.operators import households as hh
 from wattline.operators import rollups
 from wattline.operators.usage import household_day, hour_stats, totals_from_hour_stats
-from wattline.plans.common import read_analytics, store
+from wattline.plans.common import read_analytics, shared, store
 from wattline.sources.tables import read_readings
 
 TABLE_NAMES = ["raw_smart_meter_events", "hourly_energy_consumption", "daily_energy_consumption",
@@ -39,13 +39,15 @@ def ingestion_summary(r: DataFrame) -> DataFrame:
                  F.count_distinct("lcl_id").alias("households"))
 
 
-def verify_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fail when the raw readings table is empty; else report its figures."""
-    row = ingestion_summary(read_readings(spark, tables_dir)).first()
+def verify_ingestion(spark: SparkSession, tables_dir: str,
+                     readings: DataFrame | None = None) -> DataFrame:
+    """Fail when the raw readings table (or ``readings``) is empty; else report
+    its figures."""
+    summary = ingestion_summary(read_readings(spark, tables_dir) if readings is None else readings)
+    row = summary.first()
     if not row or row["total_rows"] == 0:
         raise RuntimeError("the raw readings table is empty; nothing to refresh")
-    return spark.createDataFrame([row], ingestion_summary(
-        read_readings(spark, tables_dir)).schema)
+    return spark.createDataFrame([row], summary.schema)
 
 
 def _count(df: DataFrame, name: str) -> DataFrame:
@@ -64,12 +66,13 @@ def _counts(frames: dict) -> DataFrame:
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts the seven analytics tables would have after a refresh."""
     r = read_readings(spark, tables_dir)
-    hd = household_day(r)
-    series = fc.daily_series(r, hd=hd)
+    hd = shared(household_day(r))
+    hs = shared(hour_stats(r))
+    series = shared(fc.daily_series(r, hd=hd))
     return _counts({
         "raw_smart_meter_events": r,
-        "hourly_energy_consumption": rollups.hourly_rollup(r),
-        "daily_energy_consumption": rollups.daily_rollup(r, hd=hd),
+        "hourly_energy_consumption": rollups.hourly_rollup(r, hd=hd, hs=hs),
+        "daily_energy_consumption": rollups.daily_rollup(r, hd=hd, totals=totals_from_hour_stats(hs)),
         "monthly_energy_consumption": rollups.monthly_rollup(r, hd=hd),
         "household_energy_summary": hh.household_summary(r, hd=hd),
         "energy_anomalies": an.detect_anomalies(r, hd=hd),
@@ -78,11 +81,13 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_analytics(spark: SparkSession, tables_dir: str,
-                      warehouse: str | None = None) -> DataFrame:
+                      warehouse: str | None = None, readings: DataFrame | None = None) -> DataFrame:
     """Rebuild all analytics tables from the raw readings; return their
-    counts.  Running it twice on the same input leaves the same tables."""
-    checked = verify_ingestion(spark, tables_dir).first()
-    r = read_readings(spark, tables_dir)
+    counts.  Running it twice on the same input leaves the same tables.
+
+    Pass ``readings`` to include what was appended since, as the daily run does."""
+    r = read_readings(spark, tables_dir) if readings is None else readings
+    checked = verify_ingestion(spark, tables_dir, r).first()
     level = StorageLevel.MEMORY_AND_DISK
     hd = household_day(r).persist(level)
     hs = hour_stats(r).persist(level)

@@ -83,9 +83,14 @@ def read_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> Dat
     return conform(spark.read.schema(schema).parquet(path), schema)
 
 
+def new_version() -> str:
+    """Folder name of a table version written now."""
+    return f"version={int(time.time() * 1000):015d}"
+
+
 def write_table(df: DataFrame, table_dir: str, schema: T.StructType | None = None,
-                partition_by: list[str] | None = None,
-                sort_by: list[str] | None = None, layout: str = "range") -> str:
+                partition_by: list[str] | None = None, sort_by: list[str] | None = None,
+                layout: str = "range", version: str | None = None) -> str:
     """Write ``df`` as a new version of the table and return its folder.
 
     With ``partition_by`` the table is split into folders by those columns
@@ -102,8 +107,7 @@ def write_table(df: DataFrame, table_dir: str, schema: T.StructType | None = Non
     """
     if schema is not None:
         df = conform(df, schema)
-    version = f"version={int(time.time() * 1000):015d}"
-    path = f"{table_dir.rstrip('/')}/{version}"
+    path = f"{table_dir.rstrip('/')}/{version or new_version()}"
     order = (partition_by or []) + (sort_by or [])
     if layout == "range" and order:
         df = df.repartitionByRange(*order)
