@@ -78,6 +78,19 @@ def test_passages_match_plain_removal(spark):
     assert [(r.n_words, r.n_removed, r.kept) for r in rows] == expected
 
 
+def test_passages_of_repeated_rows_and_missing_ids(spark):
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    repeat = words("r", 30)
+    long = f"{words('a', 100)} {repeat} {words('b', 5)}"
+    rows = [(None, words("short", 25)), (None, f"{long} {repeat}"), (None, words("c", 40)), (None, None),
+            (7, words("d", 50)), (7, words("d", 50)), (7, words("e", 22)), (8, words("d", 50))]
+    found = passages.deduplicate_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(i, t or "") for i, t in rows[:1] + [(None, long)] + rows[2:7]] + [(8, "")]
+    assert sorted((r.doc_id or 0, r.kept) for r in found.collect()) == sorted((i or 0, t) for i, t in expected)
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((300, 16))

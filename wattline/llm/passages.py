@@ -13,11 +13,14 @@ smallest, so equal windows have the same phrase.
 
 Hashes and places travel packed, many to a row.  What repeats within one slice
 or block is settled there, so a phrase that a third of all documents share
-arrives once per slice or block, not once per document.
+arrives once per slice or block, not once per document.  Rows that are repeated
+whole are one document; they are merged per batch and again per block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,31 @@ WINDOW = 20
 PHRASE = 5
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
+NO_ID = -(1 << 63)
+#: The digest tells apart documents without an id, or with the same one.
+DOCUMENT = np.dtype([("doc_id", np.int64), ("digest", np.int64)])
+
+
+def documents(texts: pa.Table) -> np.ndarray:
+    """Which document each row is; a null id counts as the smallest."""
+    found = np.empty(len(texts), DOCUMENT)
+    found["doc_id"] = texts["doc_id"].fill_null(NO_ID).to_numpy()
+    found["digest"] = texts["digest"].to_numpy()
+    return found
+
+
+def merge_repeats(texts: pa.Table) -> pa.Table:
+    """One row per document, with the number of its rows in ``copies``."""
+    found = documents(texts)
+    order = np.lexsort((found["digest"], found["doc_id"]))
+    begins = np.ones(len(order), bool)
+    begins[1:] = found[order[1:]] != found[order[:-1]]
+    if begins.all():
+        return texts
+    first = np.flatnonzero(begins)
+    copies = np.add.reduceat(texts["copies"].to_numpy()[order], first)
+    at = texts.schema.get_field_index("copies")
+    return texts.take(pa.array(order[first])).set_column(at, texts.schema.field(at), pa.array(copies))
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -124,7 +152,7 @@ def locate_windows(part: TextSlice, words: Words, automaton) -> tuple[np.ndarray
 
 def later_places(windows: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which windows already start at a smaller document or position."""
-    order = np.lexsort((starts, docs, windows))
+    order = np.lexsort((starts, docs["digest"], docs["doc_id"], windows))
     later = np.zeros(len(windows), bool)
     later[order[1:]] = windows[order[1:]] == windows[order[:-1]]
     return later
@@ -149,9 +177,10 @@ PLACES_SCHEMA = "key bigint, block int, docs binary, starts binary, counts binar
 def block_windows(texts: pa.Table, confirmed: pa.Table, buckets: int) -> pa.Table:
     """Located windows of a block.  Later places within the block are final and
     go to the block (key below zero); first places go to their phrase's bucket."""
+    texts = merge_repeats(texts)
     parts = [(part, find_words(part)) for part in text_slices(texts["text"])]
     automaton = phrase_automaton(parts, unpack(confirmed["hashes"], np.uint64))
-    ids, found = texts["doc_id"].to_numpy(), []
+    ids, found = documents(texts), []
     for part, words in parts:
         at, phrase = locate_windows(part, words, automaton)
         owner = np.searchsorted(words.first, at, "right") - 1
@@ -175,7 +204,7 @@ def block_windows(texts: pa.Table, confirmed: pa.Table, buckets: int) -> pa.Tabl
 
 def settle(rows: pa.Table) -> pa.Table:
     """Runs of later places among the windows of one bucket, packed by block."""
-    docs, starts = unpack(rows["docs"], np.int64), unpack(rows["starts"], np.int32)
+    docs, starts = unpack(rows["docs"], DOCUMENT), unpack(rows["starts"], np.int32)
     counts = unpack(rows["counts"], np.int32)
     blocks = np.repeat(rows["block"].to_numpy(), [len(x) // 4 for x in rows["counts"].to_pylist()])
     if rows["key"][0].as_py() >= 0:
@@ -194,11 +223,12 @@ def settle(rows: pa.Table) -> pa.Table:
 
 def cut_block(texts: pa.Table, places: pa.Table) -> pa.Table:
     """What is left of a block's texts once repeated windows are removed."""
-    docs, starts = unpack(places["docs"], np.int64), unpack(places["starts"], np.int32)
+    texts = merge_repeats(texts)
+    docs, starts = unpack(places["docs"], DOCUMENT), unpack(places["starts"], np.int32)
     counts = unpack(places["counts"], np.int32)
     order = np.argsort(docs, kind="stable")
     docs, starts, ends = docs[order], starts[order], (starts + counts)[order] + WINDOW - 1
-    ids = texts["doc_id"].to_numpy()
+    ids = documents(texts)
     low, high = np.searchsorted(docs, ids), np.searchsorted(docs, ids, "right")
     n, removed, kept, at = [], [], [], 0
     for part in text_slices(texts["text"]):
@@ -217,8 +247,9 @@ def cut_block(texts: pa.Table, places: pa.Table) -> pa.Table:
             removed.append(n[-1] - len(words))
             kept.append(b" ".join(words).decode("utf-8", "replace"))
     return pa.table([texts["doc_id"].combine_chunks(), pa.array(n, pa.int64()),
-                     pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                    names=["doc_id", "n_words", "n_removed", "kept"])
+                     pa.array(removed, pa.int64()), pa.array(kept, pa.string()),
+                     texts["copies"].combine_chunks()],
+                    names=["doc_id", "n_words", "n_removed", "kept", "copies"])
 
 
 def deduplicate_passages(docs: DataFrame) -> DataFrame:
@@ -227,24 +258,36 @@ def deduplicate_passages(docs: DataFrame) -> DataFrame:
 
     A window of 20 words counts as a repeat if it starts earlier: in a document
     with a smaller id, or further up in the same one.  ``doc_id`` is a whole
-    number; a null one counts as the smallest.  Null and empty texts have no
-    words; texts under 20 words lose none."""
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63))).alias("doc_id"),
+    number; a null one counts as the smallest.  Different texts with one id, or
+    without any, are different documents in a fixed order.  Rows with the same
+    id and text are one document: they do not count as repeats of each other,
+    and each gets its result.  Null and empty texts have no words; texts under
+    20 words lose none."""
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, buckets = size // BLOCK_BYTES + 1, size // BUCKET_BYTES + 1
-    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    docs = (docs.withColumn("digest", F.xxhash64("doc_id", "text"))
+            .withColumn("block", F.pmod("digest", F.lit(blocks)).cast("int")))
     confirmed = (explode_texts(docs, lambda part, keys: phrase_rows(part, keys, buckets),
                                PACKED, key="block")
                  .groupBy("key").applyInArrow(confirm, "block int, hashes binary"))
-    dealt = docs.groupBy("block")
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from merge_repeats(pa.Table.from_batches([batch])).to_batches()
+
+    docs = docs.withColumn("copies", F.lit(1).cast("bigint"))
+    dealt = docs.mapInArrow(merged, docs.schema).groupBy("block")
     places = (dealt.cogroup(confirmed.groupBy("block"))
               .applyInArrow(lambda a, b: block_windows(a, b, buckets) if len(a) else NO_PLACES,
                             PLACES_SCHEMA)
               .groupBy("key").applyInArrow(settle, "block int, docs binary, starts binary, counts binary"))
     return (dealt.cogroup(places.groupBy("block"))
-            .applyInArrow(cut_block, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
-            .withColumn("doc_id", F.nullif("doc_id", F.lit(-(1 << 63)))))
+            .applyInArrow(cut_block, "doc_id bigint, n_words bigint, n_removed bigint, kept string, "
+                                     "copies bigint")
+            .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+            .drop("copies", "copy"))
 
 
 def document_passages(spark, tables_dir: str) -> DataFrame:
