@@ -25,10 +25,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return keep_good_texts(docs, *fit_quality(docs, labels))
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a distinct ``row_key`` for each row: its id or, where that
+    is missing or not unique, a number above 2^62 made from id and text.  Of rows
+    with the same id and text one stays."""
+    own = F.col("doc_id").cast("bigint").alias("row_key")
+    several = stored(docs.where("doc_id is not null").groupBy("doc_id").count()
+                     .where("count > 1").select("doc_id"))
+    unnamed = docs.where("doc_id is null")
+    if several.isEmpty() and unnamed.isEmpty():
+        return docs.select("*", own)
+    made = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    once = (unnamed.unionByName(docs.join(several, "doc_id", "left_semi"))
+            .withColumn("row_key", made).dropDuplicates(["row_key"]))
+    named = docs.where("doc_id is not null").join(several, "doc_id", "left_anti")
+    return stored(named.select("*", own).unionByName(once))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group: the one with the smallest
+    unique id or, if the group has none, any."""
+    keyed = with_row_keys(docs)
+    first = (near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+             .where("doc_id = component_id").select(F.col("doc_id").alias("row_key")))
+    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from wattline.llm import near_vectors, ngram_join, passages
 from wattline.llm.prefix_tree import PrefixTree
 
@@ -52,6 +53,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [r.component_id for r in rows] == smallest_linked(len(texts), links)
 
 
+def test_one_row_of_each_group_stays(spark):
+    def words(name, n=40):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    rows = [(None, words("a")), (None, words("b")), (None, words("b")), (None, words("c") + " end"),
+            (3, words("c")), (4, words("d")), (4, words("d")), (5, words("e")), (5, words("f")),
+            (6, words("e") + " end"), (7, words("g")), (8, words("g"))]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
+        (0, words("a")), (0, words("b")), (3, words("c")), (4, words("d")), (5, words("f")),
+        (6, words("e") + " end"), (7, words("g"))]
+
+
 def test_prefix_tree_finds_all_similar_sets():
     rng = np.random.default_rng(0)
     base = np.unique(rng.integers(0, 1000, 40))
