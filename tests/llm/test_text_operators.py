@@ -181,3 +181,5 @@ def test_mixing_draws_the_same_documents_again(spark):
                 for _ in range(2))
     assert one == two and 250 < len(one) < 390
     assert mixing.mix_documents(docs.limit(0)).count() == 0
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert 250 < mixing.mix_documents(unnamed).where("kept").count() < 390

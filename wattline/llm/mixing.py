@@ -101,18 +101,19 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     """Each document's margins, tokens, chance and whether it is drawn
     (``kept``); ``row`` holds all its columns.
 
-    The draw depends on ``doc_id`` and ``seed`` alone, so repeated rows are
-    drawn together and a rerun draws the same documents.  Missing margins form
-    a value of their own, ``(none)``.
+    The draw depends on ``seed`` and ``doc_id`` alone, or on the text where
+    ``doc_id`` is null.  So repeated rows are drawn together and a rerun draws
+    the same documents.  Missing margins form a value of their own, ``(none)``.
     """
     text = F.col("text")
     told = docs.select(
         "doc_id", F.struct("*").alias("row"), *(F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(c)
                     for c in MARGINS[:2]),
         F.coalesce(text_topic(text) if topic is None else topic, F.lit(MISSING)).alias("topic"),
-        text_tokens(text).alias("tokens"))
+        text_tokens(text).alias("tokens"),
+        F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), text)).alias("draw"))
     chances = draw_chances(told, targets, keep_share, power)
-    spot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    spot = F.pmod("draw", F.lit(1 << 40)) / F.lit(float(1 << 40))
     return (told.join(chances, list(MARGINS))
             .select("doc_id", *MARGINS, "tokens", "chance", (spot < F.col("chance")).alias("kept"), "row"))
 
