@@ -44,7 +44,7 @@ _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
@@ -149,7 +149,7 @@ def find_words(part: TextSlice, blank: np.ndarray = BLANK,
         e = np.flatnonzero(inside & ~after)
         if fold is not None:
             piece = fold[piece]
-        power, inverse = _power_tables(len(piece))
+        power, inverse = power_tables(len(piece))
         terms = _BYTE_VALUE[piece]
         terms *= power[:len(piece)]
         first_terms = terms[s]
