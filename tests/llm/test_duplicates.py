@@ -1,13 +1,16 @@
 """Duplicate search over made-up texts and vectors, against plain versions."""
 
+import os
 import random
 import re
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from wattline.llm import near_vectors, ngram_join, passages
 from wattline.llm.prefix_tree import PrefixTree
+from wattline.session import checkpoint_dir
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -40,7 +43,8 @@ def smallest_linked(n, links):
             return root
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("block_bytes", [ngram_join.BLOCK_BYTES, 2_000])
+def test_near_duplicates_match_all_pairs(spark, block_bytes):
     texts = corpus()
     sets = []
     for t in texts:
@@ -48,11 +52,35 @@ def test_near_duplicates_match_all_pairs(spark):
         sets.append({tuple(w[i:i + 5]) for i in range(len(w) - 4)} if len(w) > 4 else {tuple(w)} if w else set())
     links = [(i, j) for i in range(len(sets)) for j in range(i)
              if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
-    rows = ngram_join.near_duplicates(table(spark, texts)).orderBy("doc_id").collect()
+    rows = ngram_join.near_duplicates(table(spark, texts), block_bytes=block_bytes).orderBy("doc_id").collect()
     assert [r.n_shingles for r in rows] == [len(s) for s in sets]
     assert [r.component_id for r in rows] == smallest_linked(len(texts), links)
 
 
+def test_edited_copies_match_all_pairs(spark):
+    """Copies of one text with more and more edits lie on both sides of the limit."""
+    rng = random.Random(9)
+    text = [f"t{i}" for i in range(120)]
+    texts = []
+    for k in range(150):
+        copy = list(text)
+        for at in rng.sample(range(120), k % 9):
+            copy[at] = f"e{rng.randrange(40)}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [(i, j) for i in range(150) for j in range(i)
+             if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    rows = ngram_join.near_duplicates(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == smallest_linked(150, links)
+
+
+def test_only_the_result_stays_stored(spark):
+    before = set(os.listdir(checkpoint_dir(spark)))
+    found = ngram_join.near_duplicates(table(spark, ["a b c d e f"] * 3))
+    assert len([f for f in set(os.listdir(checkpoint_dir(spark))) - before if f.startswith("table-")]) == 1
+    assert found.count() == 3
+
+
 def test_one_row_of_each_group_stays(spark):
     def words(name, n=40):
         return " ".join(f"{name}{i}" for i in range(n))

@@ -2,9 +2,13 @@
 
 Two documents link if the Jaccard index of their sets of five-word shingles
 reaches 80 percent.  All sets are ordered alike, rare shingles first.  Then two
-similar sets share a shingle among the first fifth of each, so only those
-prefixes are shuffled.  Documents that meet there are compared with a trie of
-whole sets.
+similar sets share a shingle among the first fifth of each, so only documents that
+meet there are compared, with a trie of whole sets.
+
+Shingles are counted over the whole corpus, but only those in a fixed quarter of
+the hash range.  The ones that a single document holds come first in the order.  A
+document that shares a passage with many others has enough of its own to fill its
+first fifth, so it meets none of them, however many there are.
 
 Only components are asked for, so groups of copies are not expanded into pairs.
 First every document is compared with the smallest one that it meets.  Then only
@@ -14,6 +18,8 @@ documents that still lie in different components are compared with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +29,15 @@ from pyspark.sql import functions as F
 from wattline.llm.components import connected_components, map_groups
 from wattline.llm.packing import PACKED, confirm, pack_occurrences, unpack
 from wattline.llm.prefix_tree import PrefixTree
-from wattline.llm.texts import bounded_sample, map_texts, stored
+from wattline.llm.texts import map_texts, stored, stored_result
 from wattline.llm.words import ASCII_LOWER, TextSlice, find_words, mix, window_hashes
 
 WIDTH = 5
 PERCENT = 80
-ORDER_SAMPLE = 5_000
-SEEN_OFTEN = 3
+#: Shingles whose hash lies below this are counted: a quarter of them.
+COUNTED_BELOW = -(1 << 62)
+#: Bits of a set's outline: each is the parity of the shingles that fall on it.
+OUTLINE_BITS = 512
 BLOCK_BYTES = 4 << 20
 TREE_SETS = 256
 
@@ -51,67 +59,45 @@ def shingle_sets(part: TextSlice, width: int = WIDTH) -> list[np.ndarray]:
     return out
 
 
-def lists(rows: list[np.ndarray]) -> pa.Array:
-    """Number arrays as one Arrow list column."""
-    bounds = np.concatenate([[0], np.cumsum([len(x) for x in rows])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(
-        [*rows, np.zeros(0, np.int64)])))
-
-
-def frequent_shingles(docs: DataFrame, sample: int = ORDER_SAMPLE) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles of ``SEEN_OFTEN`` or more documents of a bounded sample, with
-    their counts.  They only set the order in which shingles are looked at;
-    every order gives the same links."""
-    chosen = bounded_sample(docs.select("doc_id"), "doc_id", sample, seed=4)
-    sets = map_texts(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi"),
-                     lambda part: {"grams": lists(shingle_sets(part))}, "grams array<bigint>")
-    found = (sets.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-             .where(F.col("count") >= SEEN_OFTEN).orderBy("gram").toPandas())
-    return found["gram"].to_numpy(np.int64), found["count"].to_numpy(np.int64)
-
-
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
     ``doc_id`` is a whole number.  Null, empty and blank texts have no shingles
-    and link with nothing.  Documents with equal sets always link.
+    and link with nothing.  Documents with equal sets always link.  The sets are
+    dealt to blocks of about ``block_bytes``.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    often, counts = frequent_shingles(docs)
+    return stored_result(docs.sparkSession, lambda: link_documents(docs, percent, block_bytes))
+
 
-    def prefix(part: TextSlice) -> dict:
-        """Size, a 128-bit digest and the first shingles of each set."""
+def link_documents(docs: DataFrame, percent: int, block_bytes: int) -> DataFrame:
+    """The plan of ``near_duplicates``."""
+
+    def describe(part: TextSlice) -> dict:
+        """Size, a 128-bit digest, the outline, and the lowest hashes of each set:
+        all that are counted, and enough to fill the first fifth in any case."""
         sets = shingle_sets(part)
-        digests, first = np.zeros((2, len(sets)), np.int64), []
+        digests, lowest = np.zeros((2, len(sets)), np.int64), []
+        outlines = np.zeros((len(sets), OUTLINE_BITS), np.uint8)
         for i, grams in enumerate(sets):
             digests[0, i] = grams.sum()
             digests[1, i] = mix(grams.view(np.uint64)).sum().view(np.int64)
-            keep = len(grams) + ((-percent * len(grams)) // 100) + 1
-            if len(often):
-                at = np.minimum(np.searchsorted(often, grams), len(often) - 1)
-                known = np.where(often[at] == grams, counts[at], 0)
-                grams = grams[np.argsort(known, kind="stable")]
-            first.append(grams[:keep].tobytes())
+            counted = int(np.searchsorted(grams, COUNTED_BELOW))
+            outlines[i] = np.bincount(grams & (OUTLINE_BITS - 1), minlength=OUTLINE_BITS) & 1
+            lowest.append(grams[:max(counted, first_fifth(len(grams), percent))].tobytes())
         return {"n_shingles": np.array([len(x) for x in sets], np.int64), "sum1": digests[0],
-                "sum2": digests[1], "prefix": first}
+                "sum2": digests[1], "lowest": lowest,
+                "outline": list(np.packbits(outlines, axis=1).view(np.int64))}
 
-    sets = stored(map_texts(docs, prefix, "n_shingles bigint, sum1 bigint, sum2 bigint, "
-                                          "prefix binary"))
+    sets = stored(map_texts(docs, describe, "n_shingles bigint, sum1 bigint, sum2 bigint, lowest binary, "
+                                            "outline array<bigint>"))
     # Equal sets share one representative from here on.
     alike = ["n_shingles", "sum1", "sum2"]
     unique = stored(sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("rep")))
-    postings = stored(shared_shingles(sets, unique))
-    first = (postings.groupBy("gram").agg(F.min("rep").alias("first"), F.max("rep").alias("last"),
-                                          F.count("*").alias("held_by"))
-             .where("first < last").select("gram", "held_by"))
-    # Rank of each shingle in its document's prefix, rarest first.  Shingles of
-    # one document only are not in the table and come before all others.
-    own = Window.partitionBy("rep")
-    length = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
-    postings = stored(postings.join(first, "gram")
-                      .withColumn("rank", F.row_number().over(own.orderBy("held_by", "gram"))
-                                  + length - F.count("*").over(own))
-                      .select("gram", "rep", "n", "rank"))
+    chosen = sets.join(unique.select("rep", *alike), [*alike], "inner").where("doc_id = rep")
+    postings = stored(shared_shingles(chosen.select("rep", F.col("n_shingles").alias("n"), "lowest"),
+                                      percent, block_bytes))
+    postings = stored(ranked(postings, percent))
     first = (postings.groupBy("gram").agg(F.min(F.struct("rep", "n", "rank")).alias("first"))
              .select("gram", *(F.col(f"first.{c}").alias(f"{c}2") for c in ("rep", "n", "rank"))))
     leaders = stored(alike_pairs(postings.join(first, "gram").where("rep > rep2"), percent))
@@ -122,9 +108,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
               .withColumn("component", F.coalesce("component", "rep")))
     mixed = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("gram"))
-    left = stored(placed.join(mixed, "gram"))
-    other = left.select("gram", *(F.col(c).alias(f"{c}2") for c in ("rep", "n", "rank", "component")))
-    open_pairs = alike_pairs(left.join(other, "gram").where("rep > rep2 and component != component2"),
+    outline = [f"outline{i}" for i in range(OUTLINE_BITS // 64)]
+    left = placed.join(mixed, "gram").join(
+        sets.select(F.col("doc_id").alias("rep"), *(F.col("outline")[i].alias(c) for i, c in enumerate(outline))),
+        "rep")
+    left = stored(left)
+    other = left.select("gram", *(F.col(c).alias(f"{c}2") for c in ("rep", "n", "rank", "component", *outline)))
+    # Each bit in which two outlines differ is a shingle that only one set has.
+    differ = reduce(add, (F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}2"))) for c in outline))
+    open_pairs = alike_pairs(left.join(other, "gram").where("rep > rep2 and component != component2")
+                             .where(differ <= F.col("n") + F.col("n2") - 2 * least_overlap(percent)),
                              percent).join(leaders, ["a", "b"], "left_anti")
     more = stored(verify(docs, open_pairs, percent))
     if not more.isEmpty():
@@ -137,6 +130,30 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     F.coalesce("component", "rep", "doc_id").alias("component_id")))
 
 
+def first_fifth(n, percent: int):
+    """How many first shingles of a set of ``n`` one of a similar set is among."""
+    return n + (-percent * n) // 100 + 1
+
+
+def ranked(postings: DataFrame, percent: int) -> DataFrame:
+    """``gram``, ``rep``, ``n`` and the ``rank`` of each shared shingle in its
+    document's order, as far as the first fifth goes.
+
+    Counted shingles that no other document holds come first, then counted ones,
+    rare ones first, then the others by hash."""
+    held_by = postings.groupBy("gram").agg(F.count("*").alias("held_by")).where("held_by > 1")
+    order = Window.partitionBy("rep").orderBy("place", "held_by", "gram")
+    rank = F.when(F.col("place") == 0, F.col("own") + F.row_number().over(order)).otherwise(F.col("place"))
+    return (postings.join(held_by, "gram").withColumn("rank", rank)
+            .where(F.col("rank") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 1)
+            .select("gram", "rep", "n", "rank"))
+
+
+def least_overlap(percent: int) -> F.Column:
+    """How many shingles similar sets of ``n`` and ``n2`` share at least."""
+    return F.ceil(percent * (F.col("n") + F.col("n2")) / (100 + percent))
+
+
 def alike_pairs(meetings: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (``a`` < ``b``) that can be similar, from the shingles at
     which two documents meet and the ``rank`` of each shingle in both.
@@ -145,8 +162,7 @@ def alike_pairs(meetings: DataFrame, percent: int) -> DataFrame:
     ``overlap``.  Their prefixes then share all but a few of a known number, so
     the rarest shared one has at most a known rank in each."""
     small, large = F.least("n", "n2"), F.greatest("n", "n2")
-    overlap = F.ceil(percent * (F.col("n") + F.col("n2")) / (100 + percent))
-    spare = F.ceil(percent * large / 100) + 1 - overlap
+    spare = F.ceil(percent * large / 100) + 1 - least_overlap(percent)
 
     def most(size: str):
         return F.col(size) - F.ceil(percent * F.col(size) / 100) + spare
@@ -156,49 +172,44 @@ def alike_pairs(meetings: DataFrame, percent: int) -> DataFrame:
             .select(F.col("rep2").alias("a"), F.col("rep").alias("b")).distinct())
 
 
-def shared_shingles(sets: DataFrame, unique: DataFrame) -> DataFrame:
-    """Prefix shingles that two documents hold: ``gram``, ``rep`` and the size
-    ``n`` of the representative's set.
+def shared_shingles(sets: DataFrame, percent: int, block_bytes: int) -> DataFrame:
+    """Shingles among the ``lowest`` of two sets or more: ``gram``, ``rep`` and the
+    size ``n`` of its set, ``own`` (counted shingles that only it holds) and
+    ``place`` (0 for a counted shingle, else its rank).
 
-    The prefixes are read twice but never shuffled shingle by shingle: hashes
-    meet in packed rows, and each block of documents learns which of its own
-    occur elsewhere."""
-    size = sets.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
-    sets = sets.where("doc_id is not null").select("doc_id", "n_shingles", "prefix", block.alias("block"))
+    No set is shuffled shingle by shingle: hashes meet in packed rows, and each
+    block of documents learns which of its own occur elsewhere."""
+    size = sets.agg(F.sum(F.octet_length("lowest"))).first()[0] or 0
+    blocks = size // block_bytes + 1
+    sets = (sets.where("rep is not null")
+            .withColumn("block", F.pmod(F.xxhash64("rep"), F.lit(blocks)).cast("int")))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefixes = batch["prefix"].to_pylist()
-            hashes = np.frombuffer(b"".join(prefixes), np.uint64)
-            owner = np.repeat(batch["block"].to_numpy(), [len(x) // 8 for x in prefixes])
+            lowest = batch["lowest"].to_pylist()
+            hashes = np.frombuffer(b"".join(lowest), np.uint64)
+            owner = np.repeat(batch["block"].to_numpy(), [len(x) // 8 for x in lowest])
             yield pa.RecordBatch.from_pydict(pack_occurrences(hashes, owner, blocks), schema=pa.schema(
                 [("key", pa.int64()), ("hashes", pa.binary()), ("blocks", pa.binary())]))
 
     def postings(rows: pa.Table, known: pa.Table) -> pa.Table:
         confirmed = np.unique(unpack(known["hashes"], np.uint64)).view(np.int64)
-        reps = np.unique(unpack(known["reps"], np.int64))
-        rows = rows.filter(pa.array(np.isin(rows["doc_id"].to_numpy(), reps)))
-        grams = unpack(rows["prefix"], np.int64)
-        counts = [len(x) // 8 for x in rows["prefix"].to_pylist()]
-        hit = np.isin(grams, confirmed)
-        return pa.table({"gram": grams[hit], "rep": np.repeat(rows["doc_id"].to_numpy(), counts)[hit],
-                         "n": np.repeat(rows["n_shingles"].to_numpy(), counts)[hit]})
-
-    confirmed = (sets.select("block", "prefix").mapInArrow(occurrences, PACKED)
+        grams, n = unpack(rows["lowest"], np.int64), rows["n"].to_numpy()
+        many = np.array([len(x) // 8 for x in rows["lowest"].to_pylist()], np.int64)
+        row = np.repeat(np.arange(len(many)), many)
+        hit, counted = np.isin(grams, confirmed), grams < COUNTED_BELOW
+        own = np.bincount(row[counted & ~hit], minlength=len(many))
+        place = np.where(counted, 0, np.arange(len(grams)) - (np.cumsum(many) - many)[row] + 1)
+        # Where a document's own shingles fill its first fifth, none is shared there.
+        hit &= np.where(counted, own[row], place - 1) < first_fifth(n, percent)[row]
+        row = row[hit]
+        return pa.table({"gram": grams[hit], "rep": rows["rep"].to_numpy()[row], "n": n[row],
+                         "own": own[row], "place": place[hit]})
+
+    confirmed = (sets.select("block", "lowest").mapInArrow(occurrences, PACKED)
                  .groupBy("key").applyInArrow(confirm, "block int, hashes binary"))
-    chosen = unique.select(F.pmod(F.xxhash64("rep"), F.lit(blocks)).cast("int").alias("block"),
-                           F.lit(None).cast("binary").alias("hashes"), "rep")
-    known = (confirmed.withColumn("rep", F.lit(None).cast("bigint")).unionByName(chosen))
-
-    def gathered(rows: pa.Table, side: pa.Table) -> pa.Table:
-        hashes, reps = side["hashes"].drop_null(), side["rep"].drop_null()
-        return postings(rows, pa.table({"hashes": [b"".join(hashes.to_pylist())],
-                                        "reps": [reps.to_numpy().astype(np.int64).tobytes()]}))
-
-    return (sets.groupBy("block").cogroup(known.groupBy("block"))
-            .applyInArrow(gathered, "gram bigint, rep bigint, n bigint"))
+    return (sets.groupBy("block").cogroup(confirmed.groupBy("block"))
+            .applyInArrow(postings, "gram bigint, rep bigint, n bigint, own bigint, place bigint"))
 
 
 def verify(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -84,6 +85,9 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int = 0) -> Data
     return rows.orderBy(F.xxhash64(F.col(key), F.lit(seed)), F.col(key)).limit(limit)
 
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write an intermediate table that is read more than once, and read it back.
 
@@ -91,5 +95,24 @@ def stored(df: DataFrame) -> DataFrame:
     encodings keep long narrow tables much smaller there than ``checkpoint()``
     does, and a lost executor loses none of it."""
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{new_run_id()}"
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``job``, stored; the tables that it stored on the way are
+    deleted."""
+    made: list[str] = []
+    scope = _made.set(made)
+    try:
+        result = job()
+        _made.reset(scope)
+        return stored(result)
+    finally:
+        if _made.get() is made:
+            _made.reset(scope)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
