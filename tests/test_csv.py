@@ -6,6 +6,7 @@ import pytest
 from tests.compare import assert_same_rows
 from wattline.plans import csv_jobs as jobs
 from wattline.sources import csv_lines as csv
+from wattline.sources.csv_records import read_csv_records
 
 CASES = [
     ("csv_header_resolution", jobs.csv_header_resolution, jobs.CSV_HEADER_RESOLUTION_SQL),
@@ -100,8 +101,8 @@ def test_read_csv_files_numbers_lines(spark, tmp_path):
         f"H{i},2012-01-01 00:00:00,{i}" for i in range(500))
     (tmp_path / "a.csv").write_text(a + "\n")
     (tmp_path / "b.csv").write_text("x\ny\n")
-    lines = csv.read_csv_files(spark, str(tmp_path))
-    rows = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
+    lines = read_csv_records(spark, str(tmp_path))
+    rows = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
     exp = sorted([("a.csv", i, l) for i, l in enumerate(a.split("\n"))] +
                  [("b.csv", 0, "x"), ("b.csv", 1, "y")])
     assert rows == exp
@@ -110,7 +111,7 @@ def test_read_csv_files_numbers_lines(spark, tmp_path):
 def test_read_csv_files_replaces_bad_bytes_and_needs_the_path(spark, tmp_path):
     # A made-up export with one byte that is not UTF-8.
     (tmp_path / "bad.csv").write_bytes(b"LCLid,DateTime,KWH/hh (per half hour)\nH\xff1,2012,1\n")
-    lines = csv.read_csv_files(spark, str(tmp_path / "bad.csv")).orderBy("line_no").collect()
+    lines = read_csv_records(spark, str(tmp_path)).orderBy("line_no").collect()
     assert lines[1].line == "H�1,2012,1"
     with pytest.raises(Exception):
-        csv.read_csv_files(spark, str(tmp_path / "missing")).count()
+        read_csv_records(spark, str(tmp_path / "missing")).count()

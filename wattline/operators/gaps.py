@@ -43,8 +43,10 @@ def missing_reading_gaps(r: DataFrame) -> DataFrame:
     gaps = F.filter(F.transform("half_hours", step), lambda g: g["after"] - g["before"] > 1)
 
     def start_of(half_hour: str) -> F.Column:
-        return F.expr(f"timestampadd(MINUTE, CAST(30 * ({half_hour}) AS INT), "
-                      "TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+        # Days and minutes apart: minutes alone overflow for dates far off.
+        return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval("
+                      f"CAST(({half_hour}) DIV {SLOTS_PER_DAY} AS INT), 0, "
+                      f"CAST(30 * (({half_hour}) % {SLOTS_PER_DAY}) AS INT))")
 
     return (days.select("lcl_id", F.inline(gaps))
             .select("lcl_id", start_of("before + 1").alias("gap_start"),
