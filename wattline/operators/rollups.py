@@ -74,21 +74,25 @@ def daily_rollup(r: DataFrame, scale: int | None = 4, hd: DataFrame | None = Non
     hd = household_day(r) if hd is None else hd
     stats = _daily_stats(hd)
     peak = daily_peak_hour(r, totals)
+    return daily_columns(stats.join(peak, "reading_date", "left"), scale)
+
+
+def daily_columns(stats: DataFrame, scale: int | None = 4) -> DataFrame:
+    """The daily rollup's columns from one row of statistics per date."""
     d = F.col("reading_date")
-    return (stats.join(peak, "reading_date", "left")
-                 .select("reading_date",
-                         F.year(d).cast("int").alias("year"),
-                         F.month(d).cast("int").alias("month"),
-                         F.dayofmonth(d).cast("int").alias("day"),
-                         cal.day_of_week(d).alias("day_of_week"),
-                         cal.day_name(d).alias("day_name"),
-                         cal.is_weekend(d).alias("is_weekend"),
-                         units_to_kwh("units").alias("total_kwh"),
-                         mean_units("units", "reading_count", scale).alias("avg_kwh"),
-                         "min_kwh", "max_kwh",
-                         F.col("reading_count").cast("long").alias("reading_count"),
-                         F.col("household_count").cast("long").alias("household_count"),
-                         F.col("peak_hour").cast("int").alias("peak_hour")))
+    return stats.select("reading_date",
+                        F.year(d).cast("int").alias("year"),
+                        F.month(d).cast("int").alias("month"),
+                        F.dayofmonth(d).cast("int").alias("day"),
+                        cal.day_of_week(d).alias("day_of_week"),
+                        cal.day_name(d).alias("day_name"),
+                        cal.is_weekend(d).alias("is_weekend"),
+                        units_to_kwh("units").alias("total_kwh"),
+                        mean_units("units", "reading_count", scale).alias("avg_kwh"),
+                        "min_kwh", "max_kwh",
+                        F.col("reading_count").cast("long").alias("reading_count"),
+                        F.col("household_count").cast("long").alias("household_count"),
+                        F.col("peak_hour").cast("int").alias("peak_hour"))
 
 
 def monthly_rollup(r: DataFrame, scale: int | None = 4,

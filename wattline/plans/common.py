@@ -14,7 +14,8 @@ from wattline.functions.calendar import month_key
 from wattline.operators.upsert import merge_replacing
 from wattline.operators.usage import usable_readings
 from wattline.session import checkpoint_dir, warehouse_dir
-from wattline.sources.tables import current_version_path, read_table, write_table
+from wattline.sources.tables import (SOME_MONTHS, current_version_path, new_version, read_table,
+                                     write_table)
 
 # How each analytics table is keyed, partitioned and sorted when stored.
 TABLE_LAYOUT = {
@@ -70,7 +71,8 @@ def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None =
     """Store ``df`` as the new version of an analytics table; return the rows
     of ``df`` read back.
 
-    ``mode="upsert"`` keeps stored rows whose key the new rows lack;
+    ``mode="upsert"`` keeps stored rows whose key the new rows lack, and the files
+    of months that the new rows do not touch;
     ``mode="replace"`` truncates and reloads the table.  Month-partitioned
     tables get a ``month_key`` partition column (year * 100 + month).
     """
@@ -78,13 +80,18 @@ def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None =
     schema = schemas.ANALYTICS_TABLES[name]
     path = table_dir(spark, name, warehouse, tables_dir)
     df = schemas.conform(df, schema)
-    new_keys = None
+    new_keys = version = None
     if mode == "upsert" and layout["keys"] and current_version_path(spark, path):
         # The new rows are read by the merge and for the result; computing them
         # once saves another pass over the readings.
         df = shared(df)
         new_keys = df.select(*layout["keys"])
-        df = merge_replacing(read_table(spark, path, schema), df, layout["keys"])
+        months = None
+        if layout["month_of"]:
+            # Only months that the new rows touch are read and written again.
+            touched = df.select(month_key(F.col(layout["month_of"])).alias("month")).distinct()
+            months, version = [r.month for r in touched.collect()], f"{new_version()}{SOME_MONTHS}"
+        df = merge_replacing(read_table(spark, path, schema, months), df, layout["keys"])
     partition_by = None
     if layout["month_of"]:
         df = df.withColumn("month_key", month_key(F.col(layout["month_of"])))
@@ -95,7 +102,7 @@ def store(spark: SparkSession, name: str, df: DataFrame, warehouse: str | None =
         # table are read again instead: sampling needs their sort columns only.
         df = shared(df)
     written = write_table(df, path, partition_by=partition_by, sort_by=layout["sort_by"],
-                          layout=layout["layout"])
+                          layout=layout["layout"], version=version)
     stored = schemas.conform(spark.read.parquet(written), schema)
     return stored if new_keys is None else stored.join(new_keys, layout["keys"], "left_semi")
 

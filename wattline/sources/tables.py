@@ -38,6 +38,10 @@ def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- versioned stored tables -------------------------------------------------
 
+# Ends the name of a version that replaces only the months it has.
+SOME_MONTHS = "-months"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -70,17 +74,39 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the newest complete version of a stored table, if any."""
-    versions = _versions(spark, table_dir)
+    """Folder of the newest complete version of a whole stored table, if any."""
+    versions = [v for v in _versions(spark, table_dir) if not v.endswith(SOME_MONTHS)]
     return f"{table_dir.rstrip('/')}/{versions[-1]}" if versions else None
 
 
-def read_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Read the current version of a stored table (empty if never written)."""
-    path = current_version_path(spark, table_dir)
-    if path is None:
+def month_paths(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """The current folder of each month of a month-partitioned table: the newest
+    whole version's, or that of a later version of some months."""
+    whole = current_version_path(spark, table_dir)
+    if whole is None:
+        return {}
+    first, found = whole.rsplit("/", 1)[-1], {}
+    for version in _versions(spark, table_dir):
+        if version >= first:
+            fs, path = _fs(spark, f"{table_dir.rstrip('/')}/{version}")
+            for status in fs.listStatus(path):
+                if (name := status.getPath().getName()).startswith("month_key="):
+                    found[name.removeprefix("month_key=")] = status.getPath().toString()
+    return found
+
+
+def read_table(spark: SparkSession, table_dir: str, schema: T.StructType,
+               months: list[int] | None = None) -> DataFrame:
+    """Read the current version of a stored table, or only some months of it (empty
+    if never written)."""
+    paths = month_paths(spark, table_dir)
+    if months is not None:
+        chosen = [path for month, path in paths.items() if month in set(map(str, months))]
+    else:
+        chosen = list(paths.values()) or [p for p in [current_version_path(spark, table_dir)] if p]
+    if not chosen:
         return spark.createDataFrame([], schema)
-    return conform(spark.read.schema(schema).parquet(path), schema)
+    return conform(spark.read.schema(schema).parquet(*chosen), schema)
 
 
 def new_version() -> str:
