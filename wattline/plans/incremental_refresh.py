@@ -117,8 +117,8 @@ def incremental_daily_refresh(spark: SparkSession, tables_dir: str, warehouse: s
 INCREMENTAL_DAILY_REFRESH_SQL = """
 WITH r AS (
     SELECT lcl_id, CAST(reading_datetime AS DATE) AS reading_date, hour(reading_datetime) AS h,
-           CAST(round(kwh * 10000) AS BIGINT) AS u, CAST(ingested_at AS DATE) AS load_date
-    FROM meter_readings WHERE NOT isnan(kwh)
+           TRY_CAST(round(kwh * 10000) AS BIGINT) AS u, CAST(ingested_at AS DATE) AS load_date
+    FROM meter_readings WHERE isfinite(kwh)
 ),
 d AS (SELECT load_date, reading_date, count(*) AS n, sum(u) AS u FROM r GROUP BY 1, 2),
 s AS (SELECT reading_date, load_date, count(*) AS c FROM (
