@@ -183,3 +183,26 @@ def test_mixing_draws_the_same_documents_again(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
     unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
     assert 250 < mixing.mix_documents(unnamed).where("kept").count() < 390
+
+
+def test_language_model_does_not_depend_on_partitions(spark):
+    rows = [(i, " ".join(f"{'the' if i % 2 else 'der'}{chr(97 + k % 26)}" for k in range(i, i + 90)),
+             "en" if i % 2 else "de") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    one, many = (language.fit_language(docs.repartition(n, "doc_id")) for n in (1, 7))
+    assert all((a == b).all() for a, b in zip(one.weights(), many.weights()))
+
+
+def test_added_spans_touch_no_pattern_span(monkeypatch):
+    """Random spans against a comparison of all pairs."""
+    rng = np.random.default_rng(3)
+
+    def spans(n):
+        return [(int(a), int(a + d), "phone") for a, d in zip(rng.integers(0, 400, n), rng.integers(1, 9, n))]
+
+    for _ in range(200):
+        base, found = spans(20), spans(30)
+        monkeypatch.setattr(personal_data, "pattern_spans", lambda text: base)
+        monkeypatch.setattr(personal_data, "field_spans", lambda text, field: found)
+        clear = [s for s in found if not any(s[0] < b[1] and b[0] < s[1] for b in base)]
+        assert sorted(personal_data.all_spans("", None)[1]) == sorted(base + clear)

@@ -10,6 +10,7 @@ occur.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -167,9 +168,10 @@ def fit_language(docs: DataFrame, label: str = "lang", max_docs: int = MAX_TRAIN
     def draw(part: TextSlice) -> dict:
         starts, ends, _, owner = letter_runs(part)
         first = np.searchsorted(owner, np.arange(part.last - part.first + 1))
-        rng = np.random.default_rng(len(part.data))
         runs = []
-        for a, b in zip(first[:-1], first[1:]):
+        for k, (a, b) in enumerate(zip(first[:-1], first[1:])):
+            # Seeded by the text, so the draw does not depend on partitions.
+            rng = np.random.default_rng(crc32(part.data[part.offsets[k]:part.offsets[k + 1]].tobytes()))
             pick = rng.permutation(b - a)[:runs_per_doc] + a
             runs.append([part.data[starts[i]:ends[i]].tobytes() for i in pick])
         return {"runs": runs}

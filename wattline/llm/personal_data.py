@@ -10,7 +10,9 @@ fall into short sequences that are decoded many at a time.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -169,8 +171,9 @@ def field_spans(text: str, field: RandomField) -> list[Span]:
 def all_spans(text: str, field: RandomField) -> tuple[list[Span], list[Span]]:
     """Pattern spans, and those joined with the field's spans that touch none."""
     base = pattern_spans(text)
-    added = [s for s in field_spans(text, field)
-             if not any(s[0] < b[1] and b[0] < s[1] for b in base)]
+    by_start = sorted(base)
+    starts, furthest = [b[0] for b in by_start], [0, *accumulate((b[1] for b in by_start), max)]
+    added = [s for s in field_spans(text, field) if furthest[bisect_left(starts, s[1])] <= s[0]]
     return base, sorted(base + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
