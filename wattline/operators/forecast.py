@@ -199,3 +199,28 @@ def forecast_counts(forecast: DataFrame) -> DataFrame:
     """Total and future (NULL actual) forecast rows."""
     return forecast.agg(F.count(F.lit(1)).alias("total_rows"),
                         F.count_if(F.col("actual_kwh").isNull()).alias("future_rows"))
+
+
+def forecasts_by_origin(series: DataFrame, min_days: int = MIN_HISTORY_DAYS) -> DataFrame:
+    """The forecasts that each date of a series would have given with only the dates up
+    to it, beside the actual demand: ``origin`` and the columns of
+    ``future_forecast`` with ``total_kwh``, for forecast dates in the series.
+
+    Each origin is a series of its own in one plan; the rows grow with the square of
+    the dates, not with the readings."""
+    dates = series.agg(F.array_sort(F.collect_list("reading_date"))).scalar()
+    origins = F.slice("dates", min_days, F.greatest(F.size("dates") - min_days, F.lit(0)))
+    histories = (series.withColumn("dates", dates)
+                 .withColumn("origin", F.explode(F.filter(origins, lambda day: day >= F.col("reading_date")))))
+    actual = series.select(F.col("reading_date").alias("forecast_date"), "total_kwh")
+    return future_forecast(histories, ["origin"], min_days=min_days).join(actual, "forecast_date")
+
+
+def accuracy_by_horizon(forecasts: DataFrame) -> DataFrame:
+    """Per number of days ahead: forecasts, mean absolute and mean signed error, and the
+    share of actual values inside the band."""
+    error = F.col("forecast_kwh") - F.col("total_kwh")
+    inside = F.col("total_kwh").between(F.col("lower_bound"), F.col("upper_bound"))
+    return forecasts.groupBy("horizon").agg(
+        F.count("*").alias("forecast_count"), F.avg(F.abs(error)).alias("mean_abs_error"),
+        F.avg(error).alias("mean_error"), F.avg(inside.cast("double")).alias("band_share"))

@@ -6,9 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import forecast as fc
-from wattline.plans.common import shared, store
+from wattline.plans.common import shared, store, table_dir
 from wattline.plans.rollup_jobs import _READINGS_CTE
-from wattline.sources.tables import read_readings
+from wattline.sources.tables import read_readings, write_table
 
 
 def _series(spark: SparkSession, tables_dir: str, by=()) -> DataFrame:
@@ -78,6 +78,16 @@ def household_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     return fc.demand_forecast(series, by=("lcl_id",))
 
 
+def forecast_accuracy_by_horizon(spark: SparkSession, tables_dir: str,
+                                 warehouse: str | None = None) -> DataFrame:
+    """How far off the forecast was, one to thirty days ahead, over all past dates.
+    Stores each date's forecasts beside the actual demand."""
+    forecasts = fc.forecasts_by_origin(shared(_series(spark, tables_dir)))
+    path = write_table(forecasts, table_dir(spark, "forecasts_by_origin", warehouse, tables_dir),
+                       sort_by=["origin", "horizon"], layout="small")
+    return fc.accuracy_by_horizon(spark.read.parquet(path))
+
+
 def forecast_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.forecast_counts(fc.demand_forecast(_series(spark, tables_dir)))
 
@@ -210,3 +220,16 @@ SELECT lcl_id, forecast_date, round_even(actual_kwh, 2) AS actual_kwh,
        CAST(now() AS TIMESTAMP) AS generated_at
 FROM df
 """
+
+# Every date's history as a series of its own.
+FORECAST_ACCURACY_BY_HORIZON_SQL = _forecast_cte("origin").replace(
+    "hd AS (SELECT lcl_id, d, sum(u) AS u FROM r GROUP BY lcl_id, d)",
+    """days AS (SELECT d, sum(u) AS u FROM r GROUP BY d),
+hd AS (SELECT o.d AS origin, days.d, days.u FROM days JOIN days o ON days.d <= o.d)""") + """
+SELECT horizon, CAST(count(*) AS BIGINT) AS forecast_count, avg(abs(fv - total)) AS mean_abs_error,
+       avg(fv - total) AS mean_error,
+       avg(CASE WHEN total BETWEEN greatest(0.0, fv - half) AND fv + half THEN 1.0 ELSE 0.0 END) AS band_share
+FROM futv JOIN (SELECT d, round_even(CAST(u AS DOUBLE) / 100.0, 0) / 100.0 AS total FROM days) actual
+     ON forecast_date = actual.d
+GROUP BY 1
+"""
