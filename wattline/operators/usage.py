@@ -17,14 +17,15 @@ from wattline.functions.calendar import hour_start
 from wattline.functions.numeric import kwh_units, units_to_kwh, mean_units
 
 
-def usable_readings(r: DataFrame) -> DataFrame:
-    """Readings with a kWh value, with their unit count, date and hour."""
+def usable_readings(r: DataFrame, keep=()) -> DataFrame:
+    """Readings with a kWh value, with their unit count, date and hour, and the columns
+    named in ``keep``."""
     kwh = F.col("kwh")
     return (r.filter(kwh.isNotNull() & ~F.isnan(kwh))
              .select("lcl_id", "reading_datetime", "kwh",
                      kwh_units().alias("units"),
                      F.col("reading_datetime").cast("date").alias("reading_date"),
-                     F.hour("reading_datetime").cast("int").alias("hour")))
+                     F.hour("reading_datetime").cast("int").alias("hour"), *keep))
 
 
 def household_day(r: DataFrame) -> DataFrame:

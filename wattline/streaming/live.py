@@ -15,7 +15,9 @@ from wattline.functions.calendar import hour_start
 from wattline.functions.numeric import kwh_units, units_to_kwh
 from wattline.operators.anomalies import score_columns, severity
 from wattline.sources.messages import inspect_messages, messages_to_readings
-from wattline.sources.tables import current_version_path, write_table
+from wattline.sources.tables import _fs
+
+HOURLY_TOTALS = "reading_hour timestamp_ntz, total_kwh double, reading_count bigint"
 
 
 def hourly_totals(stream: DataFrame) -> DataFrame:
@@ -34,20 +36,53 @@ def hourly_totals(stream: DataFrame) -> DataFrame:
 
 
 def start_hourly_totals(stream: DataFrame, table_dir: str, checkpoint: str,
-                        trigger: dict | None = None):
-    """Keep a table of hourly totals up to date; each micro-batch writes the
-    complete result as a new table version."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, table_dir)
+                        trigger: dict | None = None, fold_every: int = 100):
+    """Keep a table of hourly totals up to date; each micro-batch writes only the hours
+    that it changed.
 
-    return (hourly_totals(stream).writeStream.outputMode("complete")
+    Every ``fold_every`` micro-batches the newest row of each hour is written to one
+    file.  What this replaced is deleted one fold later, so readers that are still at it
+    can finish; folders of an earlier run of the query are left alone."""
+    root, written, replaced = table_dir.rstrip("/"), [], []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        written.append(f"{root}/changes/batch_id={batch_id}")
+        batch.coalesce(1).write.mode("overwrite").parquet(written[-1])
+        if (batch_id + 1) % fold_every:
+            return
+        spark, folded = batch.sparkSession, f"{root}/folded/upto={batch_id}"
+        read_hourly_totals(spark, root).coalesce(1).write.mode("overwrite").parquet(folded)
+        for folder in replaced:
+            fs, path = _fs(spark, folder)
+            fs.delete(path, True)
+        replaced[:], written[:] = written, [folded]
+
+    return (hourly_totals(stream).writeStream.outputMode("update")
             .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
 
 
 def read_hourly_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    path = current_version_path(spark, table_dir)
-    return spark.read.parquet(path)
+    """The newest totals of each hour: the last fold and the changes since."""
+    root = table_dir.rstrip("/")
+
+    def stored(pattern: str) -> dict[int, str]:
+        fs, path = _fs(spark, f"{root}/{pattern}=*/_SUCCESS")
+        folders = [status.getPath().getParent() for status in fs.globStatus(path) or []]
+        return {int(f.getName().split("=")[1]): f.toString() for f in folders}
+
+    folds = stored("folded/upto")
+    upto = max(folds, default=-1)
+    paths = [path for batch, path in stored("changes/batch_id").items() if batch > upto]
+    rows = spark.createDataFrame([], f"{HOURLY_TOTALS}, batch_id bigint")
+    if paths:
+        rows = (spark.read.schema(f"{HOURLY_TOTALS}, batch_id bigint").option("basePath", f"{root}/changes")
+                .parquet(*paths))
+    if folds:
+        rows = rows.unionByName(spark.read.schema(HOURLY_TOTALS).parquet(folds[upto])
+                                .withColumn("batch_id", F.lit(upto).cast("long")))
+    newest = F.max_by(F.struct("total_kwh", "reading_count"), "batch_id").alias("newest")
+    return rows.groupBy("reading_hour").agg(newest).select("reading_hour", "newest.*")
 
 
 def anomaly_alerts(stream: DataFrame, baseline: DataFrame, z: float = 3.0,
