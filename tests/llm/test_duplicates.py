@@ -135,22 +135,38 @@ def test_passages_of_repeated_rows_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.kept) for r in found.collect()) == sorted((i or 0, t) for i, t in expected)
 
 
-def test_near_vectors_match_all_pairs(spark):
+@pytest.mark.parametrize("pivots, block", [(None, 1024), (400, 1024), (4, 50)])
+def test_near_vectors_match_all_pairs(spark, monkeypatch, pivots, block):
+    """Vectors of two lengths and one of a third; too few pivots compare all pairs."""
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", block)
     rng = np.random.default_rng(1)
-    base = rng.standard_normal((300, 16))
-    near = base[:80] + 0.04 * rng.standard_normal((80, 16))
-    vectors = np.concatenate([base, near, base[:10]]).astype(np.float32).tolist()
-    odd = [None, [0.0] * 16, [float("nan")] + [1.0] * 15, [None] + [1.0] * 15, [float("inf")] * 16]
-    rows = near_vectors.near_vectors(spark.createDataFrame(
-        list(enumerate(vectors + odd)), "vec_id long, embedding array<float>")).orderBy("vec_id").collect()
-    unit = np.array(vectors, float)
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    close = unit @ unit.T >= 0.95
+    vectors, close = [], np.zeros((0, 0), bool)
+    for width, n in ((16, 300), (24, 120)):
+        base = rng.standard_normal((n, width))
+        near = base[:n // 4] + 0.04 * rng.standard_normal((n // 4, width))
+        some = np.concatenate([base, near, base[:10]]).astype(np.float32)
+        vectors += some.tolist()
+        unit = some.astype(float) / np.linalg.norm(some.astype(float), axis=1, keepdims=True)
+        size = len(close)
+        close = np.pad(close, (0, len(some)))
+        close[size:, size:] = unit @ unit.T >= 0.95
     np.fill_diagonal(close, False)
+    odd = [[1.0] * 5, None, [], [0.0] * 16, [float("nan")] + [1.0] * 15, [None] + [1.0] * 15, [float("inf")] * 16]
+    rows = near_vectors.near_vectors(spark.createDataFrame(
+        list(enumerate(vectors + odd)), "vec_id long, embedding array<float>"), pivots=pivots).orderBy("vec_id").collect()
     found = np.array([r.n_links for r in rows])
     assert (found[:len(vectors)] <= close.sum(axis=1)).all()
-    assert found.sum() >= 0.9 * close.sum()
+    assert found.sum() >= (1 if pivots == 4 else 0.9) * close.sum()
     assert all(r.n_links == 0 and r.kept for r in rows[len(vectors):])
+    assert all(r.kept == (r.component_id == r.vec_id) and r.component_id <= r.vec_id for r in rows)
+    if found.sum() == close.sum():
+        reach = np.linalg.matrix_power((close | np.eye(len(close), dtype=bool)).astype(float), 8) > 0
+        assert [r.component_id for r in rows[:len(vectors)]] == reach.argmax(axis=1).tolist()
+
+
+def test_pivots_grow_with_the_table():
+    assert near_vectors.pivot_count(1000) == near_vectors.PIVOTS
+    assert near_vectors.pivot_count(10 ** 9) == 4000
 
 
 def test_empty_tables(spark):

@@ -5,6 +5,10 @@ lists hold the vectors that share a set of three of them, so two vectors meet
 exactly if their shared-pivot count reaches three.  Vectors that meet are
 compared by their cosine in double precision.  Equal vectors are joined before,
 and long lists are compared block by block, so no task holds a whole list.
+
+Vectors of each length have pivots of their own.  The number of pivots grows with
+the cube root of the number of vectors: sets of three then grow as fast as the
+vectors do, and the lists stay short.
 """
 
 from __future__ import annotations
@@ -21,7 +25,8 @@ from wattline.llm.texts import bounded_sample
 from wattline.plans.common import shared
 
 PIVOTS = 256
-SAMPLE_ROWS = 4096
+ROWS_PER_CUBED_PIVOT = 1 / 64
+SAMPLE_PER_PIVOT = 16
 NEAREST = 5
 SHARED = 3
 BLOCK_ROWS = 1024
@@ -62,14 +67,22 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return root
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95, pivots: int = PIVOTS,
+def pivot_count(rows: int) -> int:
+    """Pivots for a number of different vectors: ``PIVOTS`` up to a quarter of a million,
+    then growing with the cube root."""
+    return max(PIVOTS, round((rows / ROWS_PER_CUBED_PIVOT) ** (1 / 3)))
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.95, pivots: int | None = None,
                  nearest: int = NEAREST) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector.
 
     Two vectors link if they meet in the index and their cosine is at least
-    ``least``.  A vector links with nothing if it is null or zero, has a null
-    or non-finite component, or another length than the pivots.  The pivots come
-    from a sample of at most ``SAMPLE_ROWS``; every vector is indexed.
+    ``least``.  A vector links with nothing if it is null or zero or has a null
+    or non-finite component, and never with one of another length.  The pivots
+    (``pivot_count`` of them by default) come from a sample of ``SAMPLE_PER_PIVOT``
+    vectors for each; every vector is indexed.  Vectors of a length that is too
+    rare for pivots are all compared with each other.
     """
     vectors = vectors.select("vec_id", "embedding")
     sound = (F.col("embedding").isNotNull()
@@ -80,39 +93,44 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, pivots: int = PIVOTS,
     unique = shared(vectors.where(F.coalesce(sound, F.lit(False)))
                     .groupBy("embedding").agg(F.min("vec_id").alias("rep"),
                                               F.count("*").alias("copies")))
-    sample = bounded_sample(unique, "rep", SAMPLE_ROWS, seed=3).toPandas()["embedding"]
-    width = int(sample.map(len).mode().min()) if len(sample) else 0
-    points = (choose_pivots(matrix(pa.array([x for x in sample if len(x) == width])), pivots)
-              if len(sample) else np.zeros((0, 0)))
-    count = min(nearest, len(points))
-    share = min(SHARED, count)
-    picks = list(combinations(range(count), share))
-    picks = np.array(picks, np.int64).reshape(len(picks), share)
+    pivots = pivot_count(unique.count()) if pivots is None else pivots
+    sample = bounded_sample(unique, "rep", SAMPLE_PER_PIVOT * pivots, seed=3).toPandas()["embedding"]
+    points = {int(width): choose_pivots(matrix(pa.array(list(rows))), pivots)
+              for width, rows in sample.groupby(sample.map(len))}
+
+    def pivots_of(width: int) -> tuple[np.ndarray, int, int]:
+        """The pivots of a length, how many describe a vector, and how many must be shared."""
+        own = points.get(width, np.zeros((0, width)))
+        count = min(nearest, len(own)) if len(own) >= nearest else 0
+        return own, count, min(SHARED, count)
 
     def describe(batches):
         for batch in batches:
-            if not len(batch):
-                continue
-            near = np.argsort(-(matrix(batch.column(0)) @ points.T), axis=1, kind="stable")
-            near = np.sort(near[:, :count], axis=1)
-            keys = np.zeros((len(near), len(picks)), np.int64)
-            for column in picks.T:
-                keys = keys * PIVOTS + near[:, column]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32())),
-                 pa.array(keys.tolist(), pa.list_(pa.int64()))],
-                names=["embedding", "rep", "copies", "near", "keys"])
+            widths = batch.column(0).value_lengths().to_numpy(zero_copy_only=False)
+            for width in np.unique(widths).tolist():
+                part = batch.filter(pa.array(widths == width))
+                own, count, share = pivots_of(width)
+                near = np.argsort(-(matrix(part.column(0)) @ own.T), axis=1, kind="stable")
+                near = np.sort(near[:, :count], axis=1)
+                picks = list(combinations(range(count), share))
+                picks = np.array(picks, np.int64).reshape(len(picks), share)
+                keys = np.zeros((len(near), len(picks)), np.int64)
+                for column in picks.T:
+                    keys = keys * len(own) + near[:, column]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32())),
+                     pa.array(keys.tolist(), pa.list_(pa.int64()))],
+                    names=["embedding", "rep", "copies", "near", "keys"])
 
     kind = vectors.schema["embedding"].dataType.simpleString()
     number = vectors.schema["vec_id"].dataType.simpleString()
-    listed = (unique.where(F.size("embedding") == width)
-              .mapInArrow(describe, f"embedding {kind}, rep {number}, copies bigint, "
-                                    "near array<int>, keys array<bigint>")
-              .withColumn("key", F.explode("keys")).drop("keys"))
-    sizes = listed.groupBy("key").count().where(F.col("count") > 1)
+    listed = (unique.mapInArrow(describe, f"embedding {kind}, rep {number}, copies bigint, "
+                                          "near array<int>, keys array<bigint>")
+              .withColumn("width", F.size("embedding")).withColumn("key", F.explode("keys")).drop("keys"))
+    sizes = listed.groupBy("width", "key").count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
-    dealt = (listed.join(sizes, "key").withColumn("own", own)
+    dealt = (listed.join(sizes, ["width", "key"]).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
              .drop("other", "count"))
@@ -122,7 +140,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, pivots: int = PIVOTS,
             return None
         unit, own = matrix(group["embedding"]), group["own"].to_numpy()
         low, high = group["low"][0].as_py(), group["high"][0].as_py()
-        near = np.array(group["near"].to_pylist())
+        pivots_here, count, share = pivots_of(group["width"][0].as_py())
+        near = np.array(group["near"].to_pylist(), np.int64).reshape(len(group), count)
         a, b = np.nonzero(np.triu(unit @ unit.T >= least, 1))
         if low != high:
             across = own[a] != own[b]
@@ -133,7 +152,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, pivots: int = PIVOTS,
         # three smallest ones counts it.
         key = group["key"][0].as_py()
         both = (near[a][:, :, None] == near[b][:, None, :]).any(axis=2)
-        counted = (both & (near[a] <= key % PIVOTS)).sum(axis=1) == share
+        counted = (both & (near[a] <= key % max(len(pivots_here), 1))).sum(axis=1) == share
         copies = group["copies"].to_numpy()
         links = (np.bincount(a[counted], copies[b[counted]], len(own))
                  + np.bincount(b[counted], copies[a[counted]], len(own)))
@@ -142,7 +161,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, pivots: int = PIVOTS,
         told = np.unique(np.concatenate([a, b]))
         return {"rep": reps[told], "links": links[told].astype(np.int64), "root": reps[root[told]]}
 
-    found = shared(map_groups(dealt, ["key", "low", "high"], compare,
+    found = shared(map_groups(dealt, ["width", "key", "low", "high"], compare,
                               f"rep {number}, links bigint, root {number}"))
     parts = connected_components(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
