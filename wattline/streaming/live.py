@@ -85,11 +85,16 @@ def read_hourly_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     return rows.groupBy("reading_hour").agg(newest).select("reading_hour", "newest.*")
 
 
-def anomaly_alerts(stream: DataFrame, baseline: DataFrame, z: float = 3.0,
+def anomaly_alerts(envelopes: DataFrame, baseline: DataFrame, z: float = 3.0,
                    margin: float = 0.5) -> DataFrame:
-    """Stream readings scored against a stored household-hour baseline
-    (a stream-static equi-join); spikes are emitted with a severity."""
-    readings = messages_to_readings(stream).withColumn("hour", F.hour("reading_datetime"))
+    """Readings of envelopes scored against a stored household-hour baseline
+    (an equi-join); spikes are emitted with a severity.
+
+    Both sides are sorted and merged.  Spark takes readings parsed from JSON for
+    far smaller than they are and would otherwise collect all of them on the
+    driver to broadcast them."""
+    readings = (messages_to_readings(envelopes).withColumn("hour", F.hour("reading_datetime"))
+                .hint("merge"))
     b = baseline.select("lcl_id", "hour", "baseline_mean", "baseline_std", "mean_units")
     scored = readings.join(b, ["lcl_id", "hour"]).withColumn(
         "z", (F.col("kwh") - F.col("baseline_mean")) / F.col("baseline_std"))
