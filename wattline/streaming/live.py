@@ -47,11 +47,12 @@ def start_hourly_totals(stream: DataFrame, table_dir: str, checkpoint: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         written.append(f"{root}/changes/batch_id={batch_id}")
-        batch.coalesce(1).write.mode("overwrite").parquet(written[-1])
+        # A shuffle to one file: merged without one, a single task would update the state of all hours.
+        batch.repartition(1).write.mode("overwrite").parquet(written[-1])
         if (batch_id + 1) % fold_every:
             return
         spark, folded = batch.sparkSession, f"{root}/folded/upto={batch_id}"
-        read_hourly_totals(spark, root).coalesce(1).write.mode("overwrite").parquet(folded)
+        read_hourly_totals(spark, root).repartition(1).write.mode("overwrite").parquet(folded)
         for folder in replaced:
             fs, path = _fs(spark, folder)
             fs.delete(path, True)
