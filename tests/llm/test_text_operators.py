@@ -66,6 +66,18 @@ def test_quality_of_held_out_labels(spark, sf0001):
     assert (judged.kept == (judged.good == 1)).mean() > 0.9
 
 
+def test_every_labelled_document_counts_in_the_quality_trees(spark, monkeypatch):
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "IF(id % 5 = 0, 'x # $ y z', 'a b c d e') AS text")
+    weights = []
+    monkeypatch.setattr(quality, "fit_forest",
+                        lambda x, y, **more: weights.append(more["weight"].sum()) or fit_forest(x, y, **more))
+    forest, cut = quality.fit_quality(docs, docs.selectExpr("doc_id", "IF(doc_id % 5 = 0, 0, 1) AS quality"))
+    assert weights == [25_000]
+    kept = quality.keep_good_texts(docs.where("doc_id < 10"), forest, cut)
+    assert kept.count() == 0  # Too short, whatever the trees say.
+    assert (forest.probability(np.array([[0.4] + [0.0] * 6, [0.0] * 7])) > cut).tolist() == [False, True]
+
+
 @pytest.mark.parametrize("text, spans", [
     ("a@b.c@d.e", "email:0:5"), ("@x.y", ""), ("1.2.3.4.5.6.7.8", "ip:0:7,ip:8:15"),
     ("300.1.1.1", ""), ("é 4111 1111 1111 1111", "card:2:21"), ("4111 1111 1111 1112", ""),

@@ -37,14 +37,16 @@ class Forest:
 
 def fit_forest(x: np.ndarray, y: np.ndarray, signs: list[int], trees: int = 40, depth: int = 4,
                rate: float = 0.25, bins: int = 64, l2: float = 1.0,
-               least_weight: float = 1.0) -> Forest:
+               least_weight: float = 1.0, weight: np.ndarray | None = None) -> Forest:
     """Fit on a table that fits in memory; ``signs`` has +1, -1 or 0 per feature.
 
-    With no rows, or rows of one class only, the forest gives that class's
+    With ``weight`` a row stands for so many equal ones, and ``y`` is the share of
+    class 1 among them.  With no rows, or rows of one class only, the forest gives that class's
     smoothed share everywhere.
     """
     n, width = x.shape
-    share = (y.sum() + 1) / (n + 2)
+    weight = np.ones(n) if weight is None else weight
+    share = ((weight * y).sum() + 1) / (weight.sum() + 2)
     base = float(np.log(share / (1 - share)))
     inner = 2 ** depth - 1
     feature = np.zeros((trees, inner), np.int64)
@@ -52,12 +54,12 @@ def fit_forest(x: np.ndarray, y: np.ndarray, signs: list[int], trees: int = 40,
     leaf = np.zeros((trees, inner + 1))
     if n == 0 or y.min() == y.max():
         return Forest(base, feature, threshold, leaf)
-    edges = [np.unique(np.quantile(x[:, f], np.linspace(0, 1, bins)[:-1])) for f in range(width)]
+    edges = [_edges(x[:, f], bins) for f in range(width)]
     binned = np.stack([np.searchsorted(e, x[:, f]) for f, e in enumerate(edges)], axis=1)
     score = np.full(n, base)
     for t in range(trees):
         p = 1 / (1 + np.exp(-score))
-        slope, curve = p - y, p * (1 - p)
+        slope, curve = weight * (p - y), weight * p * (1 - p)
         node = np.zeros(n, np.int64)
         low, high = np.full(1, -np.inf), np.full(1, np.inf)
         for level in range(depth):
@@ -67,7 +69,7 @@ def fit_forest(x: np.ndarray, y: np.ndarray, signs: list[int], trees: int = 40,
             middle = np.zeros(count)
             lo, hi = low[:, None], high[:, None]
             for f in range(width):
-                if len(edges[f]) < 2:
+                if not len(edges[f]):
                     continue
                 cell = node * (bins + 1) + binned[:, f]
                 g = np.bincount(cell, slope, count * (bins + 1)).reshape(count, -1).cumsum(1)
@@ -107,5 +109,11 @@ def fit_forest(x: np.ndarray, y: np.ndarray, signs: list[int], trees: int = 40,
     return Forest(base, feature, threshold, leaf)
 
 
+def _edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """Where a feature can be split: at all its values if they are few, else at quantiles."""
+    found = np.unique(values)
+    return found[:-1] if len(found) <= bins else np.unique(np.quantile(values, np.linspace(0, 1, bins)[:-1]))
+
+
 def _loss(g: np.ndarray, h: np.ndarray, w: np.ndarray, l2: float) -> np.ndarray:
     return g * w + 0.5 * (h + l2) * w * w

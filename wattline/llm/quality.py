@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.boosted_trees import Forest, fit_forest
-from wattline.llm.texts import bounded_sample, map_texts, rewrite_rows
+from wattline.llm.texts import map_texts, rewrite_rows
 from wattline.llm.words import TextSlice, count_between, find_words, window_hashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -30,7 +30,8 @@ LETTERS = np.isin(np.arange(256) | 32, np.arange(97, 123)) | (np.arange(256) >=
 PLAIN = LETTERS | np.isin(np.arange(256), np.arange(48, 58))
 SHOUTS = np.isin(np.arange(256), np.frombuffer(b"!", np.uint8))
 WINDOW = 5
-MAX_TRAINING_ROWS = 20_000
+# Where the trees can split a share.  Texts whose shares lie between the same steps are counted together.
+STEPS = np.concatenate([[0.0], 2.0 ** (np.arange(-20, 5) / 2)])
 
 
 def repeated_lines(text: str) -> tuple[int, int]:
@@ -91,22 +92,33 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     return map_texts(docs, slice_statistics, STATISTICS)
 
 
+def slice_steps(part: TextSlice) -> dict:
+    """For every share of every text of a slice, the number of steps below it."""
+    found = slice_statistics(part)
+    return {c: np.searchsorted(STEPS, found[c]) for c in SHARES}
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
-                max_rows: int = MAX_TRAINING_ROWS, lost_share: float = 0.002
-                ) -> tuple[Forest, float]:
-    """Trees fitted on at most ``max_rows`` labelled documents, and the lowest
-    probability that is still kept: no more than ``lost_share`` of the good
-    training documents lie below it.  Without labels everything is kept."""
-    chosen = bounded_sample(labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-                            .select("doc_id", F.col(label).alias("_good")), "doc_id", max_rows)
-    # At most max_rows ids are sent to the tasks, so the texts stay where they are.
-    rows = (document_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi"))
-            .join(F.broadcast(chosen), "doc_id").select(*SHARES, "_good").toPandas())
-    x = rows[list(SHARES)].to_numpy(float).reshape(-1, len(SHARES))
-    y = rows["_good"].to_numpy(float)
-    forest = fit_forest(x, y, signs=[-1] * len(SHARES))
-    good = forest.probability(x[y > 0])
-    return forest, min(0.5, float(np.quantile(good, lost_share))) if len(good) else 0.0
+                lost_share: float = 0.002) -> tuple[Forest, float]:
+    """Trees fitted on all labelled documents, and the lowest probability that is
+    still kept: no more than ``lost_share`` of the good documents lie below it.
+    Without labels everything is kept.
+
+    The documents are counted by the steps that their shares reach.  Only these
+    counts leave the executors; most texts have few faults, so they are few."""
+    steps = map_texts(docs, slice_steps, ", ".join(f"{c} int" for c in SHARES))
+    told = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("double").alias("_good"))
+    cells = (steps.join(told, "doc_id").groupBy(*SHARES)
+             .agg(F.count("*").alias("_n"), F.sum("_good").alias("_good")).orderBy(*SHARES).toPandas())
+    x = np.append(STEPS, np.inf)[cells[list(SHARES)].to_numpy(np.int64)].reshape(-1, len(SHARES))
+    n, good = cells["_n"].to_numpy(float), cells["_good"].to_numpy(float)
+    forest = fit_forest(x, good / n, signs=[-1] * len(SHARES), weight=n)
+    if not good.sum():
+        return forest, 0.0
+    probability = forest.probability(x)
+    order = np.argsort(probability, kind="stable")
+    first_kept = np.searchsorted(np.cumsum(good[order]), lost_share * good.sum(), side="right")
+    return forest, min(0.5, float(probability[order[first_kept]]))
 
 
 def judge_texts(forest: Forest, cut: float, min_words: int = 10, max_repeat_percent: int = 20
