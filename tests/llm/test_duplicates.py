@@ -74,6 +74,20 @@ def test_edited_copies_match_all_pairs(spark):
     assert [r.component_id for r in rows] == smallest_linked(150, links)
 
 
+def test_hashes_of_the_sets_are_not_moved_for_a_join(spark, monkeypatch):
+    """Equal sets are told apart by their digests; the hashes go to their block only."""
+    plans, keep = [], ngram_join.stored
+
+    def watched(df):
+        if "place" in df.columns:
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(ngram_join, "stored", watched)
+    ngram_join.near_duplicates(table(spark, corpus()))
+    assert len(plans) == 1 and "lowest" in plans[0] and "Join" not in plans[0]
+
+
 def test_only_the_result_stays_stored(spark):
     before = set(os.listdir(checkpoint_dir(spark)))
     found = ngram_join.near_duplicates(table(spark, ["a b c d e f"] * 3))

@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.components import connected_components, map_groups
-from wattline.llm.packing import PACKED, confirm, pack_occurrences, unpack
+from wattline.llm.packing import PACKED, pack, unpack
 from wattline.llm.prefix_tree import PrefixTree
-from wattline.llm.texts import map_texts, stored, stored_result
+from wattline.llm.texts import explode_texts, map_texts, stored, stored_result
 from wattline.llm.words import ASCII_LOWER, TextSlice, find_words, mix, window_hashes
 
 WIDTH = 5
@@ -73,30 +73,30 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, block_bytes: int =
 def link_documents(docs: DataFrame, percent: int, block_bytes: int) -> DataFrame:
     """The plan of ``near_duplicates``."""
 
-    def describe(part: TextSlice) -> dict:
+    def describe(part: TextSlice, ids: pa.Array) -> dict:
         """Size, a 128-bit digest, the outline, and the lowest hashes of each set:
-        all that are counted, and enough to fill the first fifth in any case."""
+        all that are counted, and enough to fill the first fifth in any case.  Of
+        equal sets only the one with the smallest id has the hashes."""
         sets = shingle_sets(part)
-        digests, lowest = np.zeros((2, len(sets)), np.int64), []
+        sizes, digests = np.array([len(x) for x in sets], np.int64), np.zeros((2, len(sets)), np.int64)
         outlines = np.zeros((len(sets), OUTLINE_BITS), np.uint8)
         for i, grams in enumerate(sets):
             digests[0, i] = grams.sum()
             digests[1, i] = mix(grams.view(np.uint64)).sum().view(np.int64)
-            counted = int(np.searchsorted(grams, COUNTED_BELOW))
             outlines[i] = np.bincount(grams & (OUTLINE_BITS - 1), minlength=OUTLINE_BITS) & 1
-            lowest.append(grams[:max(counted, first_fifth(len(grams), percent))].tobytes())
-        return {"n_shingles": np.array([len(x) for x in sets], np.int64), "sum1": digests[0],
-                "sum2": digests[1], "lowest": lowest,
-                "outline": list(np.packbits(outlines, axis=1).view(np.int64))}
-
-    sets = stored(map_texts(docs, describe, "n_shingles bigint, sum1 bigint, sum2 bigint, lowest binary, "
-                                            "outline array<bigint>"))
+        lowest = [None] * len(sets)
+        for i in smallest_of_each(ids.fill_null(np.iinfo(np.int64).max).to_numpy(), sizes, *digests):
+            counted = int(np.searchsorted(sets[i], COUNTED_BELOW))
+            lowest[i] = sets[i][:max(counted, first_fifth(sizes[i], percent))].tobytes()
+        return {"doc_id": ids, "n_shingles": sizes, "sum1": digests[0], "sum2": digests[1],
+                "lowest": lowest, "outline": list(np.packbits(outlines, axis=1).view(np.int64))}
+
+    sets = stored(explode_texts(docs, describe, "doc_id bigint, n_shingles bigint, sum1 bigint, sum2 bigint, "
+                                                "lowest binary, outline array<bigint>"))
     # Equal sets share one representative from here on.
     alike = ["n_shingles", "sum1", "sum2"]
     unique = stored(sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("rep")))
-    chosen = sets.join(unique.select("rep", *alike), [*alike], "inner").where("doc_id = rep")
-    postings = stored(shared_shingles(chosen.select("rep", F.col("n_shingles").alias("n"), "lowest"),
-                                      percent, block_bytes))
+    postings = stored(shared_shingles(sets.drop("outline"), percent, block_bytes))
     postings = stored(ranked(postings, percent))
     first = (postings.groupBy("gram").agg(F.min(F.struct("rep", "n", "rank")).alias("first"))
              .select("gram", *(F.col(f"first.{c}").alias(f"{c}2") for c in ("rep", "n", "rank"))))
@@ -130,6 +130,14 @@ def link_documents(docs: DataFrame, percent: int, block_bytes: int) -> DataFrame
                     F.coalesce("component", "rep", "doc_id").alias("component_id")))
 
 
+def smallest_of_each(ids: np.ndarray, *alike: np.ndarray) -> np.ndarray:
+    """Which rows have the smallest id of all that agree in the columns ``alike``."""
+    order = np.lexsort((ids, *alike))
+    first = np.ones(len(order), bool)
+    first[1:] = np.any([x[order[1:]] != x[order[:-1]] for x in alike], axis=0)
+    return order[first]
+
+
 def first_fifth(n, percent: int):
     """How many first shingles of a set of ``n`` one of a similar set is among."""
     return n + (-percent * n) // 100 + 1
@@ -172,43 +180,89 @@ def alike_pairs(meetings: DataFrame, percent: int) -> DataFrame:
             .select(F.col("rep2").alias("a"), F.col("rep").alias("b")).distinct())
 
 
-def shared_shingles(sets: DataFrame, percent: int, block_bytes: int) -> DataFrame:
-    """Shingles among the ``lowest`` of two sets or more: ``gram``, ``rep`` and the
-    size ``n`` of its set, ``own`` (counted shingles that only it holds) and
-    ``place`` (0 for a counted shingle, else its rank).
+def short_codes(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """Shingles by bucket (the remainder) and 32 more bits of their hash.  Two that
+    fall together only make a shingle look shared that is not."""
+    grams = grams.view(np.uint64)
+    return (grams >> np.uint64(16) & np.uint64(0xFFFFFFFF)) * np.uint64(buckets) + grams % np.uint64(buckets)
+
 
-    No set is shuffled shingle by shingle: hashes meet in packed rows, and each
-    block of documents learns which of its own occur elsewhere."""
+def distinct_pairs(codes: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs, sorted by code, and how many blocks the code of each has."""
+    order = np.lexsort((blocks, codes))
+    codes, blocks = codes[order], blocks[order]
+    new = np.ones(len(codes), bool)
+    new[1:] = (codes[1:] != codes[:-1]) | (blocks[1:] != blocks[:-1])
+    codes, blocks = codes[new], blocks[new]
+    _, seen = np.unique(codes, return_counts=True)
+    return codes, blocks, np.repeat(seen, seen)
+
+
+def shared_shingles(sets: DataFrame, percent: int, block_bytes: int) -> DataFrame:
+    """Shingles among the ``lowest`` of two sets or more: ``gram``, ``rep`` (the
+    smallest document with the set) and the size ``n`` of the set, ``own`` (counted
+    shingles that only it holds) and ``place`` (0 for a counted shingle, else its rank).
+
+    No set is shuffled shingle by shingle.  Equal sets lie in one block, which sees
+    for itself what its sets share.  Short codes of the shingles meet in packed rows,
+    from which each block learns which of its own occur in other blocks."""
+    sets = sets.where("doc_id is not null and octet_length(lowest) > 0")
     size = sets.agg(F.sum(F.octet_length("lowest"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    sets = (sets.where("rep is not null")
-            .withColumn("block", F.pmod(F.xxhash64("rep"), F.lit(blocks)).cast("int")))
+    sets = sets.withColumn("block", F.pmod(F.xxhash64("n_shingles", "sum1", "sum2"), F.lit(blocks)).cast("int"))
+    # The number of blocks itself stands for "several blocks".
+    kind = np.uint16 if blocks < 1 << 16 else np.uint32
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lowest = batch["lowest"].to_pylist()
-            hashes = np.frombuffer(b"".join(lowest), np.uint64)
             owner = np.repeat(batch["block"].to_numpy(), [len(x) // 8 for x in lowest])
-            yield pa.RecordBatch.from_pydict(pack_occurrences(hashes, owner, blocks), schema=pa.schema(
-                [("key", pa.int64()), ("hashes", pa.binary()), ("blocks", pa.binary())]))
+            codes, owner, seen = distinct_pairs(
+                short_codes(np.frombuffer(b"".join(lowest), np.int64), blocks), owner)
+            # What lies in several blocks of this batch goes straight to them; its
+            # bucket hears of it once, however common it is.
+            first = np.append(True, codes[1:] != codes[:-1])[:len(codes)]
+            told = np.where(seen > 1, blocks, owner)[first].astype(kind)
+            sent = pack((codes[first] % np.uint64(blocks)).astype(np.int64),
+                        (codes[first] // np.uint64(blocks)).astype(np.uint32), told)
+            many = seen > 1
+            direct = pack(-1 - owner[many].astype(np.int64), codes[many])
+            yield pa.RecordBatch.from_pydict(
+                {"key": [*sent[0], *direct[0]], "hashes": [*sent[1], *direct[1]],
+                 "blocks": [*sent[2], *[b""] * len(direct[0])]},
+                schema=pa.schema([("key", pa.int64()), ("hashes", pa.binary()), ("blocks", pa.binary())]))
+
+    def elsewhere(rows: pa.Table) -> pa.Table:
+        key = rows["key"][0].as_py()
+        if key < 0:
+            found = [[-1 - key], [b"".join(rows["hashes"].to_pylist())]]
+        else:
+            codes, owner, seen = distinct_pairs(unpack(rows["hashes"], np.uint32), unpack(rows["blocks"], kind))
+            several = np.isin(codes, codes[owner == blocks])
+            known = (owner < blocks) & ((seen > 1) | several)
+            found = pack(owner[known], codes[known].astype(np.uint64) * np.uint64(blocks) + np.uint64(key))
+        return pa.table(dict(zip(("block", "codes"), found)),
+                        schema=pa.schema([("block", pa.int32()), ("codes", pa.binary())]))
 
     def postings(rows: pa.Table, known: pa.Table) -> pa.Table:
-        confirmed = np.unique(unpack(known["hashes"], np.uint64)).view(np.int64)
-        grams, n = unpack(rows["lowest"], np.int64), rows["n"].to_numpy()
+        rows = rows.take(smallest_of_each(*(rows[c].to_numpy() for c in ("doc_id", "n_shingles", "sum1", "sum2"))))
+        grams, n = unpack(rows["lowest"], np.int64), rows["n_shingles"].to_numpy()
         many = np.array([len(x) // 8 for x in rows["lowest"].to_pylist()], np.int64)
         row = np.repeat(np.arange(len(many)), many)
-        hit, counted = np.isin(grams, confirmed), grams < COUNTED_BELOW
+        _, which, held_by = np.unique(grams, return_inverse=True, return_counts=True)
+        hit = (held_by[which] > 1) | np.isin(short_codes(grams, blocks), unpack(known["codes"], np.uint64))
+        counted = grams < COUNTED_BELOW
         own = np.bincount(row[counted & ~hit], minlength=len(many))
         place = np.where(counted, 0, np.arange(len(grams)) - (np.cumsum(many) - many)[row] + 1)
         # Where a document's own shingles fill its first fifth, none is shared there.
         hit &= np.where(counted, own[row], place - 1) < first_fifth(n, percent)[row]
         row = row[hit]
-        return pa.table({"gram": grams[hit], "rep": rows["rep"].to_numpy()[row], "n": n[row],
+        return pa.table({"gram": grams[hit], "rep": rows["doc_id"].to_numpy()[row], "n": n[row],
                          "own": own[row], "place": place[hit]})
 
-    confirmed = (sets.select("block", "lowest").mapInArrow(occurrences, PACKED)
-                 .groupBy("key").applyInArrow(confirm, "block int, hashes binary"))
-    return (sets.groupBy("block").cogroup(confirmed.groupBy("block"))
+    met = (sets.select("block", "lowest").mapInArrow(occurrences, PACKED)
+           .groupBy("key").applyInArrow(elsewhere, "block int, codes binary"))
+    return (sets.groupBy("block").cogroup(met.groupBy("block"))
             .applyInArrow(postings, "gram bigint, rep bigint, n bigint, own bigint, place bigint"))
 
 
