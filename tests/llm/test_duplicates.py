@@ -88,6 +88,23 @@ def test_hashes_of_the_sets_are_not_moved_for_a_join(spark, monkeypatch):
     assert len(plans) == 1 and "lowest" in plans[0] and "Join" not in plans[0]
 
 
+def test_texts_of_half_equal_documents_are_not_read_again(spark, monkeypatch):
+    """Documents that share a long passage, but are too different, are dropped
+    before their whole sets are compared."""
+    compared, verify = [], ngram_join.verify
+
+    def watched(docs, pairs, percent):
+        compared.append(pairs.count())
+        return verify(docs, pairs, percent)
+
+    monkeypatch.setattr(ngram_join, "verify", watched)
+    shared = " ".join(f"s{i}" for i in range(70))
+    texts = [f"{shared} " + " ".join(f"d{k}w{i}" for i in range(30)) for k in range(20)]
+    rows = ngram_join.near_duplicates(table(spark, [*texts, f"{texts[0]} end"])).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == [*range(20), 0]
+    assert compared == [1, 0]
+
+
 def test_only_the_result_stays_stored(spark):
     before = set(os.listdir(checkpoint_dir(spark)))
     found = ngram_join.near_duplicates(table(spark, ["a b c d e f"] * 3))

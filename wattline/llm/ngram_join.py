@@ -100,7 +100,9 @@ def link_documents(docs: DataFrame, percent: int, block_bytes: int) -> DataFrame
     postings = stored(ranked(postings, percent))
     first = (postings.groupBy("gram").agg(F.min(F.struct("rep", "n", "rank")).alias("first"))
              .select("gram", *(F.col(f"first.{c}").alias(f"{c}2") for c in ("rep", "n", "rank"))))
-    leaders = stored(alike_pairs(postings.join(first, "gram").where("rep > rep2"), percent))
+    leaders = alike_pairs(postings.join(first, "gram").where("rep > rep2"), percent)
+    leaders = stored(leaders.join(outlines(sets, "a"), "a").join(outlines(sets, "b", "2"), "b")
+                     .where(outlines_allow(percent)).select("a", "b").distinct())
     links = stored(verify(docs, leaders, percent))
     parts = connected_components(links)
     # What shares a shingle but lies in different components is compared too.
@@ -108,17 +110,10 @@ def link_documents(docs: DataFrame, percent: int, block_bytes: int) -> DataFrame
               .withColumn("component", F.coalesce("component", "rep")))
     mixed = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("gram"))
-    outline = [f"outline{i}" for i in range(OUTLINE_BITS // 64)]
-    left = placed.join(mixed, "gram").join(
-        sets.select(F.col("doc_id").alias("rep"), *(F.col("outline")[i].alias(c) for i, c in enumerate(outline))),
-        "rep")
-    left = stored(left)
-    other = left.select("gram", *(F.col(c).alias(f"{c}2") for c in ("rep", "n", "rank", "component", *outline)))
-    # Each bit in which two outlines differ is a shingle that only one set has.
-    differ = reduce(add, (F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}2"))) for c in outline))
+    left = stored(placed.join(mixed, "gram").join(outlines(sets, "rep").drop("n"), "rep"))
+    other = left.select("gram", *(F.col(c).alias(f"{c}2") for c in left.columns if c != "gram"))
     open_pairs = alike_pairs(left.join(other, "gram").where("rep > rep2 and component != component2")
-                             .where(differ <= F.col("n") + F.col("n2") - 2 * least_overlap(percent)),
-                             percent).join(leaders, ["a", "b"], "left_anti")
+                             .where(outlines_allow(percent)), percent).join(leaders, ["a", "b"], "left_anti")
     more = stored(verify(docs, open_pairs, percent))
     if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
@@ -162,6 +157,20 @@ def least_overlap(percent: int) -> F.Column:
     return F.ceil(percent * (F.col("n") + F.col("n2")) / (100 + percent))
 
 
+def outlines(sets: DataFrame, key: str, suffix: str = "") -> DataFrame:
+    """The size ``n`` and the outline of each document's set."""
+    return sets.select(F.col("doc_id").alias(key), F.col("n_shingles").alias(f"n{suffix}"),
+                       *(F.col("outline")[i].alias(f"outline{i}{suffix}") for i in range(OUTLINE_BITS // 64)))
+
+
+def outlines_allow(percent: int) -> F.Column:
+    """Whether two sets can be similar: each bit in which their outlines differ is a
+    shingle that only one of them has."""
+    differ = reduce(add, (F.bit_count(F.col(f"outline{i}").bitwiseXOR(F.col(f"outline{i}2")))
+                          for i in range(OUTLINE_BITS // 64)))
+    return differ <= F.col("n") + F.col("n2") - 2 * least_overlap(percent)
+
+
 def alike_pairs(meetings: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (``a`` < ``b``) that can be similar, from the shingles at
     which two documents meet and the ``rank`` of each shingle in both.
